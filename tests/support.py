@@ -56,15 +56,25 @@ def duck_rows(con, sql: str) -> list:
     return rows_of(con.execute(sql).fetchall())
 
 
-def assert_same_rows(df, con, sql: str, ordered_by=None):
+def assert_same_rows(df, con, sql: str):
     """The Spark DataFrame and the SQL statement return the same multiset of
-    rows with the same column names."""
-    rel = con.execute(sql)
+    rows with the same column names.
+
+    The Spark result is written to Parquet in a fresh temporary folder and the
+    two multisets are compared inside DuckDB, so large results never pass
+    through Python.
+    """
+    import tempfile
+    rel = con.execute(f"SELECT * FROM ({sql}) LIMIT 0")
     names = [d[0] for d in rel.description]
     assert list(df.columns) == names, (df.columns, names)
-    got = spark_rows(df)
-    want = rows_of(rel.fetchall())
-    assert len(got) == len(want), (len(got), len(want))
-    if got != want:
-        diff = [(a, b) for a, b in zip(got, want) if a != b][:5]
-        raise AssertionError(f"rows differ, first: {diff}")
+    out = os.path.join(tempfile.mkdtemp(prefix="orgyard-test-"), "result")
+    df.write.parquet(out)
+    got = f"(SELECT * FROM read_parquet('{out}/*.parquet'))"
+    want = f"({sql})"
+    n_got = con.execute(f"SELECT count(*) FROM {got}").fetchall()[0][0]
+    n_want = con.execute(f"SELECT count(*) FROM {want}").fetchall()[0][0]
+    assert n_got == n_want, (n_got, n_want)
+    extra = con.execute(f"SELECT * FROM {got} EXCEPT ALL SELECT * FROM {want} LIMIT 5").fetchall()
+    missing = con.execute(f"SELECT * FROM {want} EXCEPT ALL SELECT * FROM {got} LIMIT 5").fetchall()
+    assert not extra and not missing, f"only in Spark: {extra}; only in SQL: {missing}"
