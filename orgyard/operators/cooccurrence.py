@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgyard.functions.text import blank_to_null, trimmed
-from orgyard.operators.relational import broadcast_if_small
 
-# Cohorts with at most this many users are broadcast to the semi join; larger
-# ones are shuffle-joined (adaptive execution splits hot users).
-COHORT_BROADCAST_ROWS = 2_000_000
+# Joins against derived sides (a cohort, a seed list) are left to adaptive
+# execution: it broadcasts a side once its measured size is below the
+# broadcast threshold and otherwise shuffle-joins, splitting hot users.
 
 
 def clean_posts(posts: DataFrame) -> DataFrame:
@@ -47,8 +46,7 @@ def cohort_pairs(pairs: DataFrame, seed) -> DataFrame:
     if seed is None:
         return pairs.where(F.lit(False))
     users = pairs.where(F.col("thread_id") == F.lit(seed)).select("user_id")
-    return pairs.join(broadcast_if_small(users, COHORT_BROADCAST_ROWS), "user_id", "left_semi") \
-        .select("thread_id", "user_id")
+    return pairs.join(users, "user_id", "left_semi").select("thread_id", "user_id")
 
 
 def thread_counts(pairs: DataFrame) -> DataFrame:
@@ -63,8 +61,7 @@ def seeded_pair_counts(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
     again on the user.  Because pairs are distinct, each (seed, thread, user)
     arises once and a count per (seed, thread) is the distinct-user count.
     """
-    cohorts = (pairs.join(broadcast_if_small(seeds.select(F.col("seed").alias("thread_id"))),
-                          "thread_id")
+    cohorts = (pairs.join(seeds.select(F.col("seed").alias("thread_id")), "thread_id")
                .select(F.col("thread_id").alias("seed"), "user_id"))
     reach = cohorts.join(pairs, "user_id")
     return reach.groupBy("seed", "thread_id").agg(F.count(F.lit(1)).alias("user_count"))

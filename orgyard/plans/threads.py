@@ -147,7 +147,7 @@ def related_threads_approx(posts: DataFrame, seed: str = DEFAULT_SEED,
     if seed is None:
         p = p.where(F.lit(False))
     users = p.where(F.col("thread_id") == F.lit(seed)).select("user_id").distinct()
-    reach = p.join(C.broadcast_if_small(users, C.COHORT_BROADCAST_ROWS), "user_id", "left_semi")
+    reach = p.join(users, "user_id", "left_semi")
     est = reach.groupBy("thread_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("user_count"))
     return rank_related(est)

@@ -403,12 +403,13 @@ WHERE sal > (SELECT trunc(sum(sal) / count(sal)) FROM emp)
 
 def above_dept_average_salary(emp: DataFrame) -> DataFrame:
     """Employee rows paid strictly more than the truncated mean of their own
-    department id.  The per-id means (one row per id) are broadcast after a
-    size check and joined back."""
+    department id.  The per-id means (one row per id) are joined back."""
     means = (emp.where(F.col("deptno").isNotNull()).groupBy("deptno")
              .agg(F.sum("sal").alias("_t"), F.count("sal").alias("_n"))
              .select("deptno", truncated_div("_t", "_n").alias("dept_avg")))
-    j = emp.join(broadcast_if_small(means), "deptno", "inner")
+    # One row per department id; adaptive execution broadcasts it from its
+    # measured size.
+    j = emp.join(means, "deptno", "inner")
     return (j.where(F.col("sal") > F.col("dept_avg"))
             .select("empno", trimmed("ename").alias("ename"), "deptno", "sal", "dept_avg"))
 
