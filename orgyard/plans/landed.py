@@ -160,6 +160,13 @@ def write_earliest_hire_report(result: DataFrame, path: str) -> None:
     write_lines(earliest_hire_lines(result), path)
 
 
+def dept_earliest_hire_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest hire per department name from the typed tables, as report lines."""
+    from orgyard.sources.tables import read_dept, read_emp
+    return earliest_hire_lines(workforce.dept_earliest_hire(read_emp(spark, folder),
+                                                            read_dept(spark, folder)))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _INT = "[+-]?[0-9]+"
@@ -294,6 +301,14 @@ SELECT g.dname, b.ename, b.hiredate
 FROM (SELECT DISTINCT dname FROM j) g LEFT JOIN best b ON g.dname IS NOT DISTINCT FROM b.dname
 """
 
+DEPT_EARLIEST_HIRE_REPORT_SQL = f"""
+SELECT coalesce(dname, 'null') || chr(9) || coalesce(ename, 'null') || chr(9) ||
+       coalesce(lpad(CAST(day(hiredate) AS VARCHAR), 2, '0') || '-' ||
+                lpad(CAST(month(hiredate) AS VARCHAR), 2, '0') || '月-' ||
+                lpad(CAST(year(hiredate) % 100 AS VARCHAR), 2, '0'), 'null') AS line
+FROM ({workforce.DEPT_EARLIEST_HIRE_SQL})
+"""
+
 RELATED_THREADS_FROM_LANDED_SQL = CLASSIFIED_SQL + """,
 p AS (SELECT DISTINCT trim(thread_id) AS thread_id, trim(user_id) AS user_id
       FROM posts_ok WHERE user_id IS NOT NULL AND trim(user_id) <> ''),
