@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgyard.functions.text import blank_to_null, trimmed
+from orgyard.operators.skew import split_hot_key_join
 
 # Joins against derived sides (a cohort, a seed list) are left to adaptive
 # execution: it broadcasts a side once its measured size is below the
@@ -63,7 +64,8 @@ def seeded_pair_counts(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     cohorts = (pairs.join(seeds.select(F.col("seed").alias("thread_id")), "thread_id")
                .select(F.col("thread_id").alias("seed"), "user_id"))
-    reach = cohorts.join(pairs, "user_id")
+    # A hot user's pairs meet every cohort row it is in; split such users.
+    reach = split_hot_key_join(pairs, cohorts, "user_id")
     return reach.groupBy("seed", "thread_id").agg(F.count(F.lit(1)).alias("user_count"))
 
 
@@ -73,5 +75,7 @@ def shared_user_pairs(pairs: DataFrame) -> DataFrame:
     quadratic in each user's thread count by definition."""
     a = pairs.select(F.col("user_id"), F.col("thread_id").alias("thread_a"))
     b = pairs.select(F.col("user_id"), F.col("thread_id").alias("thread_b"))
-    j = a.join(b, "user_id").where(F.col("thread_a") < F.col("thread_b"))
+    # A user in d threads yields d * d join rows; hot users are split over
+    # several tasks instead of one.
+    j = split_hot_key_join(a, b, "user_id").where(F.col("thread_a") < F.col("thread_b"))
     return j.groupBy("thread_a", "thread_b").agg(F.count(F.lit(1)).alias("shared_users"))

@@ -135,7 +135,7 @@ FROM cnt
 
 
 def related_threads_approx(posts: DataFrame, seed: str = DEFAULT_SEED,
-                           rsd: float = 0.01) -> DataFrame:
+                           rsd: float = 0.02) -> DataFrame:
     """Related threads with estimated shared-user counts.
 
     The cohort is found exactly, but posts are not deduplicated per (thread,
@@ -177,7 +177,7 @@ FROM posts GROUP BY 1
 """
 
 
-def thread_user_counts_approx(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def thread_user_counts_approx(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per trimmed thread, an estimate of its distinct known users
     (HyperLogLog++, merged map-side; one shuffle of sketches)."""
     p = C.clean_posts(posts)

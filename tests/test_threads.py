@@ -74,3 +74,4 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, folder_name):
     folder = os.path.join(data_root(), folder_name)
     assert_same_rows(job(spark, folder), duck(folder), sql)
+
