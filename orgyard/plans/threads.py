@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orgyard.functions.times import utc_day
 from orgyard.operators import cooccurrence as C
 from orgyard.operators.ordering import with_group_position, with_position
 from orgyard.sources.sinks import read_tsv, write_tsv
@@ -270,7 +271,7 @@ FROM posts WHERE epoch_us(received_at) - epoch_us(posted_at) > CAST(3600 AS BIGI
 
 def thread_daily_activity(posts: DataFrame) -> DataFrame:
     """Per thread and UTC posting day: post rows and distinct known users."""
-    p = C.clean_posts(posts).withColumn("day", F.to_date("posted_at"))
+    p = C.clean_posts(posts).withColumn("day", utc_day("posted_at"))
     per_pair = p.groupBy("thread_id", "day", "user_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_pair.groupBy("thread_id", "day").agg(
         F.sum("_n").alias("posts"), F.count("user_id").alias("users"))

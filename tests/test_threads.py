@@ -75,3 +75,13 @@ def test_matches_reference_sql(spark, job, sql, folder_name):
     folder = os.path.join(data_root(), folder_name)
     assert_same_rows(job(spark, folder), duck(folder), sql)
 
+
+
+def test_day_buckets_ignore_session_time_zone(spark, sf01):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = spark_rows(T.thread_daily_activity_job(spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == spark_rows(T.thread_daily_activity_job(spark, sf01))
