@@ -9,17 +9,23 @@ range, and file names sort in range order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 NULL_TEXT = "null"
 
 
+def tsv_line(df: DataFrame):
+    """One unquoted tab-separated text line per row; null prints as ``null``."""
+    return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT))
+                               for c in df.columns])
+
+
 def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as tab-separated text lines under a new folder ``path``."""
-    (df.write.mode(mode)
-     .option("sep", "\t").option("quote", "").option("escape", "")
-     .option("nullValue", NULL_TEXT).option("emptyValue", "")
-     .option("header", "false")
-     .csv(path))
+    """Write ``df`` as tab-separated text lines under a new folder ``path``.
+
+    Lines are built with ``concat_ws`` and written as plain text, so values
+    are never quoted or escaped."""
+    df.select(tsv_line(df).alias("value")).write.mode(mode).text(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
