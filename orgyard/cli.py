@@ -5,7 +5,8 @@
 Results are written as tab-separated text to a new folder (the run fails if
 it exists); report jobs (a single ``line`` column) are written as plain text
 lines.  ``related_threads_staged`` stores its three stages under ``--out``;
-``landed_ingest`` writes the typed tables, quarantine and reject counts, and
+``landed_ingest`` writes the typed tables, quarantine and reject counts (from
+the ``landed_lines`` table, or from raw files with ``--landed-text``), and
 with ``--strict`` fails on any rejected line before writing.
 """
 
@@ -17,6 +18,7 @@ from orgyard.plans import hierarchy, landed, threads, workforce
 from orgyard.session import build_session
 from orgyard.sources.sinks import write_lines, write_tsv
 from orgyard.sources.tables import read_landed_lines, read_posts
+from orgyard.sources.text_files import read_text_lines
 from orgyard.streaming import jobs as streaming
 
 MODULES = (workforce, hierarchy, threads, landed, streaming)
@@ -39,6 +41,8 @@ def main(argv=None) -> None:
     parser.add_argument("--master", default=None)
     parser.add_argument("--strict", action="store_true")
     parser.add_argument("--seed", default=threads.DEFAULT_SEED)
+    parser.add_argument("--landed-text", default=None,
+                        help="folder of raw landed text files for landed_ingest")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master) if args.master else build_session()
@@ -46,8 +50,9 @@ def main(argv=None) -> None:
         threads.related_threads_staged(spark, read_posts(spark, args.tables), args.out, args.seed)
         return
     if args.job == "landed_ingest":
-        landed.run_landed_ingest(read_landed_lines(spark, args.tables), args.out,
-                                 strict=args.strict)
+        lines = (read_text_lines(spark, args.landed_text) if args.landed_text
+                 else read_landed_lines(spark, args.tables))
+        landed.run_landed_ingest(lines, args.out, strict=args.strict)
         return
     result = find_job(args.job)(spark, args.tables)
     if "pos" in result.columns:
