@@ -32,7 +32,8 @@ from orgyard.functions.dates import DEFAULT_AS_OF, format_report_date
 from orgyard.functions.text import blank_to_null, trimmed, upper_prefix_match
 from orgyard.operators.ordering import with_group_rank, with_position
 from orgyard.operators.relational import (broadcast_if_small, dept_current,
-                                          join_dept, total_income, truncated_div)
+                                          join_dept, tagged_union, total_income,
+                                          truncated_div)
 from orgyard.sources.tables import read_dept, read_emp
 
 # Leading SQL shared by the reference statements: the department list reduced
@@ -806,12 +807,11 @@ def value_frequencies(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """How often each trimmed department name (over every department row)
     and each salary value (over every employee row) occurs."""
     names = (dept.select(trimmed("dname").alias("value")).where(F.col("value").isNotNull())
-             .groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-             .select(F.lit("dname").alias("source"), "value", "n"))
+             .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
     sals = (emp.where(F.col("sal").isNotNull()).groupBy("sal")
             .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit("sal").alias("source"), F.col("sal").cast("string").alias("value"), "n"))
-    return names.unionByName(sals)
+            .select(F.col("sal").cast("string").alias("value"), "n"))
+    return tagged_union({"dname": names, "sal": sals})
 
 
 def value_frequencies_job(spark: SparkSession, folder: str) -> DataFrame:
