@@ -5,7 +5,8 @@
 Results are written as tab-separated text to a new folder (the run fails if
 it exists); report jobs (a single ``line`` column) are written as plain text
 lines.  ``related_threads_staged`` stores its three stages under ``--out``;
-``landed_ingest`` writes the typed tables, quarantine and reject counts (from
+``<job>_from_landed`` runs a job from landed files and also writes the
+quarantine and reject counts.  ``landed_ingest`` writes the typed tables, quarantine and reject counts (from
 the ``landed_lines`` table, or from raw files with ``--landed-text``), and
 with ``--strict`` fails on any rejected line before writing.
 """
@@ -54,6 +55,12 @@ def main(argv=None) -> None:
                  else read_landed_lines(spark, args.tables))
         landed.run_landed_ingest(lines, args.out, strict=args.strict)
         return
+    if args.job.endswith("_from_landed"):
+        lines = (read_text_lines(spark, args.landed_text) if args.landed_text
+                 else read_landed_lines(spark, args.tables))
+        landed.run_from_landed(lines, args.out, args.job.removesuffix("_from_landed"),
+                               seed=args.seed, strict=args.strict)
+        return
     result = find_job(args.job)(spark, args.tables)
     if "pos" in result.columns:
         result = result.orderBy("pos")

@@ -148,6 +148,36 @@ def run_landed_ingest(landed: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF,
     write_tsv(L.reject_counts(classified, as_of), os.path.join(out_dir, "rejects"))
 
 
+def run_from_landed(landed: DataFrame, out_dir: str, job: str, as_of=DEFAULT_AS_OF,
+                    seed: str = threads.DEFAULT_SEED, strict: bool = False) -> None:
+    """Run a job end to end from landed files into ``out_dir``.
+
+    ``job`` is ``dept_payroll``, ``dept_earliest_hire`` or ``related_threads``.
+    Lines are routed and classified once (checkpointed); rejected lines go to
+    ``quarantine/``, counts per reason to ``rejects/``, and the result to
+    ``result/`` (tab-separated; earliest hires as report lines, related
+    threads in order).  With ``strict`` any rejected line fails the run first.
+    """
+    classified = L.classify(landed).checkpoint()
+    if strict:
+        L.require_no_rejects(classified)
+    write_table(L.quarantine(classified), os.path.join(out_dir, "quarantine"))
+    write_tsv(L.reject_counts(classified, as_of), os.path.join(out_dir, "rejects"))
+    result_dir = os.path.join(out_dir, "result")
+    if job == "dept_payroll":
+        write_tsv(workforce.dept_payroll(L.emp_rows(classified, as_of), L.dept_rows(classified)),
+                  result_dir)
+    elif job == "dept_earliest_hire":
+        r = workforce.dept_earliest_hire(L.emp_rows(classified, as_of), L.dept_rows(classified),
+                                         as_of)
+        write_lines(earliest_hire_lines(r), result_dir)
+    elif job == "related_threads":
+        r = threads.related_threads(L.post_rows(classified), seed)
+        write_tsv(r.orderBy("pos").select("thread_id", "user_count"), result_dir)
+    else:
+        raise ValueError(f"no landed pipeline for {job}")
+
+
 def earliest_hire_lines(result: DataFrame) -> DataFrame:
     """Earliest-hire rows as report lines ``dname\\tename\\tdd-MM月-yy``."""
     return result.select(F.concat_ws("\t", F.coalesce("dname", F.lit("null")),

@@ -33,6 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "orgyard",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.ui.enabled"] = "false"
+    # Remove a job's checkpoint files once nothing refers to them.
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
