@@ -175,7 +175,7 @@ def run_from_landed(landed: DataFrame, out_dir: str, job: str, as_of=DEFAULT_AS_
         r = threads.related_threads(L.post_rows(classified), seed)
         write_tsv(r.orderBy("pos").select("thread_id", "user_count"), result_dir)
     else:
-        raise ValueError(f"no landed pipeline for {job}")
+        raise ValueError(f"no end-to-end landed run for {job}")
 
 
 def earliest_hire_lines(result: DataFrame) -> DataFrame:
