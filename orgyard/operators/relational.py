@@ -13,14 +13,18 @@ from orgyard.functions.text import trimmed
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    Counting ``max_rows + 1`` rows stops early on large inputs.  Otherwise the
-    DataFrame is returned unchanged and Spark plans a shuffle join (adaptive
-    execution may still broadcast it from runtime statistics).
+    Counting ``max_rows + 1`` rows stops early on large inputs.  ``bound_by``
+    may name a cheaper DataFrame with at least as many rows as ``df`` (for
+    example the table that ``df`` aggregates), which is counted instead.
+    Otherwise the DataFrame is returned unchanged and Spark plans a shuffle
+    join (adaptive execution may still broadcast it from runtime statistics).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bound_by is None else bound_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -44,21 +48,17 @@ def truncated_div(numerator: str, denominator: str) -> Column:
                   F.expr(f"`{numerator}` div `{denominator}`"))
 
 
-def salary_stats(keys: list) -> list:
-    """Aggregates shared by payroll jobs: headcount, 64-bit total and the
-    number of non-null salaries."""
-    return [F.count(F.lit(1)).alias("headcount"),
-            F.sum("sal").alias("total_sal"),
-            F.count("sal").alias("sal_count")]
+def join_dept(emp: DataFrame, dept: DataFrame, how: str = "inner") -> DataFrame:
+    """Employee rows (or per-id aggregates) with their reduced department,
+    joined on ``deptno``.
 
-
-def join_dept(emp: DataFrame, dept_reduced: DataFrame, how: str = "inner") -> DataFrame:
-    """Employees with their reduced department, joined on ``deptno``.
-
-    The department list is a dimension table; it is broadcast after a row-count
-    check so the employee side is never shuffled for the join.
+    The department list is a dimension table.  Its reduced form is broadcast
+    after checking the raw list's row count (an upper bound, and a plain scan
+    rather than an aggregation), so the employee side is never shuffled for
+    the join.
     """
-    return emp.join(broadcast_if_small(dept_reduced), "deptno", how)
+    reduced = dept_current(dept)
+    return emp.join(broadcast_if_small(reduced, bound_by=dept.select("deptno")), "deptno", how)
 
 
 def total_income(sal="sal", comm="comm") -> Column:

@@ -108,7 +108,7 @@ FROM e FULL OUTER JOIN d ON e.deptno = d.deptno
 
 def _per_dept_joined(emp: DataFrame, dept: DataFrame, as_of=None) -> DataFrame:
     """Per-id aggregates joined to the reduced department list (inner)."""
-    return join_dept(_per_dept_id(emp, as_of), dept_current(dept), "inner")
+    return join_dept(_per_dept_id(emp, as_of), dept, "inner")
 
 
 def dept_payroll_by_name(emp: DataFrame, dept: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def _earliest(rows: DataFrame, group: str, as_of) -> DataFrame:
 
 def dept_earliest_hire(emp: DataFrame, dept: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per department name, the earliest-hired employee up to ``as_of``."""
-    return _earliest(join_dept(emp, dept_current(dept)), "dname", as_of)
+    return _earliest(join_dept(emp, dept), "dname", as_of)
 
 
 def dept_earliest_hire_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +216,7 @@ FROM (SELECT DISTINCT dname FROM j) g LEFT JOIN best b ON g.dname IS NOT DISTINC
 
 def earliest_hire_per_city(emp: DataFrame, dept: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per city, the earliest-hired employee up to ``as_of``."""
-    return _earliest(join_dept(emp, dept_current(dept)), "loc", as_of)
+    return _earliest(join_dept(emp, dept), "loc", as_of)
 
 
 def earliest_hire_per_city_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -483,7 +483,7 @@ def names_with_prefix(emp: DataFrame, dept: DataFrame, prefix: str = "J") -> Dat
     (full Unicode upper-casing), with their department name.  The filter runs
     before the broadcast join."""
     hits = emp.where(upper_prefix_match("ename", prefix))
-    j = join_dept(hits, dept_current(dept))
+    j = join_dept(hits, dept)
     return j.select("dname", trimmed("ename").alias("ename"))
 
 
@@ -507,7 +507,7 @@ def prefix_counts_per_dept(emp: DataFrame, dept: DataFrame, prefix: str = "J") -
     flagged = emp.select("deptno", upper_prefix_match("ename", prefix).cast("int").alias("_hit"))
     per_id = flagged.groupBy("deptno").agg(F.sum("_hit").alias("matches"),
                                            F.count(F.lit(1)).alias("headcount"))
-    j = join_dept(per_id, dept_current(dept))
+    j = join_dept(per_id, dept)
     return j.groupBy("dname").agg(F.sum("matches").cast("bigint").alias("matches"),
                                   F.sum("headcount").alias("headcount"))
 
@@ -611,7 +611,7 @@ def top_salaries_per_dept(emp: DataFrame, dept: DataFrame, k: int = 3) -> DataFr
     per-task group limit before the shuffle, so a large department sends
     only ``k`` rows per task.
     """
-    j = join_dept(emp.where(F.col("sal").isNotNull()), dept_current(dept))
+    j = join_dept(emp.where(F.col("sal").isNotNull()), dept)
     rows = j.select("dname", "empno", trimmed("ename").alias("ename"), "sal")
     w = Window.partitionBy("dname").orderBy(F.desc("sal"), F.asc_nulls_last("ename"),
                                             F.asc("empno"))
@@ -636,7 +636,7 @@ SELECT dname, pos, empno, ename, sal FROM r WHERE pos <= 3
 def income_rank_within_dept(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """Each employee row's competition rank of income inside its department
     name (1 plus the number of rows with strictly greater income)."""
-    j = join_dept(emp, dept_current(dept))
+    j = join_dept(emp, dept)
     rows = j.select("empno", "dname", total_income().alias("income"))
     ranked = with_group_rank(rows, ["dname"], [F.desc("income")], ["income"], "income_rank")
     return ranked.select("empno", "dname", "income", "income_rank")
