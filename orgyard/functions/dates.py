@@ -47,20 +47,27 @@ def _rolled_date(year: Column, month: Column, day: Column) -> Column:
 
 
 def parse_report_date(c, as_of=DEFAULT_AS_OF) -> Column:
-    """Read day-month-year report text as a date; anything else gives null."""
+    """Read day-month-year report text as a date; anything else gives null.
+
+    The pattern is matched once per value; its three digit runs are bound as
+    the variable of a ``transform`` lambda, so the date arithmetic below refers
+    to them without repeating the regular expression.
+    """
     text = F.trim(F.col(c) if isinstance(c, str) else c)
-    matched = text.rlike(DATE_TEXT_PATTERN)
-    d_txt = F.regexp_extract(text, DATE_TEXT_PATTERN, 1)
-    m_txt = F.regexp_extract(text, DATE_TEXT_PATTERN, 2)
-    y_txt = F.regexp_extract(text, DATE_TEXT_PATTERN, 3)
+    runs = F.when(text.rlike(DATE_TEXT_PATTERN),
+                  F.array(*[F.regexp_extract(text, DATE_TEXT_PATTERN, i) for i in (1, 2, 3)]))
+    ref = _as_date(as_of)
+    return F.get(F.transform(F.array(runs), lambda r: _date_from_runs(r, ref)), 0)
+
+
+def _date_from_runs(runs: Column, ref: Column) -> Column:
+    d_txt, m_txt, y_txt = (F.get(runs, i) for i in range(3))
     # Very long digit runs cannot give a date in range; keep the arithmetic
     # inside 64 bits by refusing them up front.
     small = (F.length(d_txt) <= 9) & (F.length(m_txt) <= 9) & (F.length(y_txt) <= 9)
     day = d_txt.try_cast("bigint")
     month = m_txt.try_cast("bigint")
     year = y_txt.try_cast("bigint")
-
-    ref = _as_date(as_of)
     window_start = F.add_months(ref, -12 * CENTURY_LOOKBACK_YEARS)
     base_century = (F.floor(F.year(window_start) / 100) * 100).cast("bigint")
     first_try = _rolled_date(base_century + year, month, day)
@@ -68,7 +75,7 @@ def parse_report_date(c, as_of=DEFAULT_AS_OF) -> Column:
     two_digit = F.when(first_try >= window_start, first_try).otherwise(second_try)
     literal = _rolled_date(year, month, day)
     parsed = F.when(F.length(y_txt) == 2, two_digit).otherwise(literal)
-    return F.when(matched & small, parsed)
+    return F.when(runs.isNotNull() & small, parsed)
 
 
 def format_report_date(c) -> Column:

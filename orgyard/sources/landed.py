@@ -70,29 +70,44 @@ def _bad_int(field: Column) -> Column:
     return field.isNotNull() & ~F.coalesce(_is_int(field), F.lit(False))
 
 
-def classify(landed: DataFrame) -> DataFrame:
-    """Routed lines with their prepared ``fields`` and reject ``reason``
-    (null when accepted).  Lines of ignored files are dropped."""
-    routed = route(landed).where(F.col("table_name").isNotNull())
-    f = routed.withColumn("fields", _fields(F.col("line")))
-    n = F.size("fields")
-    present = F.exists("fields", lambda x: x.isNotNull())
-    table = F.col("table_name")
+def _reason(fields: Column, table: Column) -> Column:
+    """The first reject reason that applies to prepared ``fields``, or null."""
+    n = F.size(fields)
+    present = F.exists(fields, lambda x: x.isNotNull())
+
+    def get(i):
+        return F.get(fields, i)
+
     count_bad = (F.when(table == "emp", n != 8)
                  .when(table == "dept", n != 3)
                  .otherwise(n < 2))
-    id_bad = (F.when(table == "emp", _field(0).isNull() | _bad_int(_field(0)))
-              .when(table == "dept", _field(0).isNull() | _bad_int(_field(0)))
-              .otherwise(_field(0).isNull()))
+    id_bad = (F.when(table.isin("emp", "dept"), get(0).isNull() | _bad_int(get(0)))
+              .otherwise(get(0).isNull()))
     # mgr, sal, comm and deptno of an employee line
-    emp_numbers_bad = (_bad_int(_field(3)) | _bad_int(_field(5)) | _bad_int(_field(6))
-                       | _bad_int(_field(7)))
+    emp_numbers_bad = _bad_int(get(3)) | _bad_int(get(5)) | _bad_int(get(6)) | _bad_int(get(7))
     number_bad = F.when(table == "emp", emp_numbers_bad).otherwise(F.lit(False))
-    reason = (F.when(~present, F.lit("blank"))
-              .when(count_bad, F.lit("field_count"))
-              .when(id_bad, F.lit("bad_id"))
-              .when(number_bad, F.lit("bad_number")))
-    return f.withColumn("reason", reason)
+    return (F.when(~present, F.lit("blank"))
+            .when(count_bad, F.lit("field_count"))
+            .when(id_bad, F.lit("bad_id"))
+            .when(number_bad, F.lit("bad_number")))
+
+
+def classify(landed: DataFrame) -> DataFrame:
+    """Routed lines with their prepared ``fields`` and reject ``reason``
+    (null when accepted).  Lines of ignored files are dropped.
+
+    The prepared array is bound once as the variable of a ``transform``
+    lambda, so the reject rules refer to one computed value even after the
+    optimizer moves a filter on ``reason`` below this projection.
+    """
+    routed = route(landed).where(F.col("table_name").isNotNull())
+    table = F.col("table_name")
+    bound = F.transform(F.array(_fields(F.col("line"))),
+                        lambda f: F.struct(f.alias("fields"), _reason(f, table).alias("reason")))
+    return (routed.withColumn("_prepared", F.get(bound, 0))
+            .withColumn("fields", F.col("_prepared.fields"))
+            .withColumn("reason", F.col("_prepared.reason"))
+            .drop("_prepared"))
 
 
 def emp_rows(classified: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
