@@ -6,9 +6,9 @@ in thousands of threads, joined with itself) instead produces
 ``left_rows(key) * right_rows(key)`` output rows in whichever task owns the
 key.  :func:`split_hot_key_join` spreads such keys:
 
-1. count the left side once and derive a threshold ``T`` so that at most
-   ``max_hot_keys`` keys can exceed it (a proven bound on the hot-key table,
-   which is then broadcast);
+1. find the keys of the left side with more than ``T`` rows, keeping at most
+   ``max_hot_keys`` of them (the largest), so the hot-key table has a proven
+   size bound and is broadcast;
 2. each hot key with ``c`` left rows is split ``s = min(max_split, ceil(c / T))``
    ways: its left rows get a deterministic salt in ``[0, s)`` from a row hash,
    its right rows are replicated once per salt;
@@ -28,16 +28,18 @@ MAX_SPLIT = 512
 
 def hot_keys(df: DataFrame, key: str, min_hot_rows: int = MIN_HOT_ROWS,
              max_hot_keys: int = MAX_HOT_KEYS, max_split: int = MAX_SPLIT) -> DataFrame:
-    """``(key, _split)`` for keys with more rows than the threshold.
+    """``(key, _split)`` for the keys with more than ``min_hot_rows`` rows.
 
-    The threshold is at least ``total_rows / max_hot_keys``, so the result has
-    at most ``max_hot_keys`` rows whatever the data.
+    At most ``max_hot_keys`` keys are returned (the largest ones, a
+    take-ordered top-k), so the table is small whatever the data; lesser keys
+    above the threshold are left to adaptive skew handling.  A key with ``c``
+    rows is split ``min(max_split, ceil(c / min_hot_rows))`` ways.
     """
-    total = df.count()
-    threshold = max(min_hot_rows, -(-total // max_hot_keys))
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    split = F.least(F.lit(max_split), F.ceil(F.col("_n") / F.lit(threshold))).cast("int")
-    return counts.where(F.col("_n") > threshold).select(key, split.alias("_split"))
+    top = (counts.where(F.col("_n") > min_hot_rows)
+           .orderBy(F.desc("_n")).limit(max_hot_keys))
+    split = F.least(F.lit(max_split), F.ceil(F.col("_n") / F.lit(min_hot_rows))).cast("int")
+    return top.select(key, split.alias("_split"))
 
 
 def split_hot_key_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
