@@ -759,6 +759,34 @@ FROM emp WHERE hiredate IS NOT NULL GROUP BY 1
 """
 
 
+def dept_payroll_by_hire_year(emp: DataFrame, dept: DataFrame) -> DataFrame:
+    """Headcount and payroll per department id and calendar hire year.
+
+    One row per (deptno, hire_year) among employee rows, repeats included;
+    rows without a hire date form the null year.  ``dname`` comes from the
+    reduced department list (null for unknown ids); ``total_sal`` is the
+    64-bit sum of non-null salaries (null when none).  Rows are aggregated
+    first, then joined to the department list.
+    """
+    g = (emp.groupBy("deptno", F.year("hiredate").alias("hire_year"))
+         .agg(F.count(F.lit(1)).alias("headcount"), F.sum("sal").alias("total_sal")))
+    j = join_dept(g, dept, "left")
+    return j.select("deptno", "dname", "hire_year", "headcount", "total_sal")
+
+
+def dept_payroll_by_hire_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dept_payroll_by_hire_year(read_emp(spark, folder), read_dept(spark, folder))
+
+
+DEPT_PAYROLL_BY_HIRE_YEAR_SQL = f"""
+WITH d AS ({DEPT_CURRENT_SQL})
+SELECT e.deptno, d.dname, CAST(year(e.hiredate) AS INTEGER) AS hire_year,
+       count(*) AS headcount, CAST(sum(e.sal) AS BIGINT) AS total_sal
+FROM emp e LEFT JOIN d ON e.deptno = d.deptno
+GROUP BY e.deptno, d.dname, year(e.hiredate)
+"""
+
+
 def payroll_share_by_dept(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """Each department name's payroll and its share of the whole company's
     payroll (unknown departments included in the whole)."""

@@ -41,6 +41,7 @@ CASES = [
     (W.emp_unknown_dept_job, W.EMP_UNKNOWN_DEPT_SQL),
     (W.hires_per_year_job, W.HIRES_PER_YEAR_SQL),
     (W.payroll_share_by_dept_job, W.PAYROLL_SHARE_BY_DEPT_SQL),
+    (W.dept_payroll_by_hire_year_job, W.DEPT_PAYROLL_BY_HIRE_YEAR_SQL),
     (W.hire_date_format_job, W.HIRE_DATE_FORMAT_SQL),
     (W.value_frequencies_job, W.VALUE_FREQUENCIES_SQL),
     (W.manager_direct_reports_job, W.MANAGER_DIRECT_REPORTS_SQL),
