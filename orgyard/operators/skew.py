@@ -43,15 +43,19 @@ def hot_keys(df: DataFrame, key: str, min_hot_rows: int = MIN_HOT_ROWS,
 
 
 def split_hot_key_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                       min_hot_rows: int = MIN_HOT_ROWS, max_split: int = MAX_SPLIT
-                       ) -> DataFrame:
+                       min_hot_rows: int = MIN_HOT_ROWS, max_split: int = MAX_SPLIT,
+                       hot: DataFrame | None = None) -> DataFrame:
     """``left.join(right, key, how)`` with hot keys of ``left`` split.
 
     ``how`` is ``inner`` or ``left`` (every left row keeps exactly one salt,
     so left-preserving joins stay correct).  Key nulls never match, as in a
-    plain equi-join.
+    plain equi-join.  ``hot`` may pass a table from :func:`hot_keys` computed
+    earlier (for a left side that is joined many times, such as a history
+    table joined once per micro-batch).
     """
-    hot = F.broadcast(hot_keys(left, key, min_hot_rows=min_hot_rows, max_split=max_split))
+    if hot is None:
+        hot = hot_keys(left, key, min_hot_rows=min_hot_rows, max_split=max_split)
+    hot = F.broadcast(hot)
     salt = F.when(F.col("_split").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_split")))
     l2 = left.join(hot, key, "left").withColumn("_salt", salt.cast("int")).drop("_split")
