@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgyard.functions.times import utc_day
@@ -248,6 +248,41 @@ GROUP BY 1, 2
 """
 
 
+def thread_top_related(posts: DataFrame, k: int = 10) -> DataFrame:
+    """For every thread, its ``k`` threads with the most shared posters.
+
+    Built on the shared-user pair counts, read in both directions; the
+    ``row_number() <= k`` window is limited per task before its shuffle, so a
+    thread related to nearly every other one still sends only ``k`` rows per
+    task.  Ties go to the smaller thread id (binary order).
+    """
+    pairs = thread_pair_shared_users(posts)
+    both = pairs.select(F.col("thread_a").alias("thread_id"),
+                        F.col("thread_b").alias("related_id"), "shared_users").unionByName(
+        pairs.select(F.col("thread_b").alias("thread_id"),
+                     F.col("thread_a").alias("related_id"), "shared_users"))
+    w = Window.partitionBy("thread_id").orderBy(F.desc("shared_users"), F.asc("related_id"))
+    ranked = both.withColumn("pos", F.row_number().over(w).cast("bigint")) \
+        .where(F.col("pos") <= k)
+    return ranked.select("thread_id", "pos", "related_id", "shared_users")
+
+
+def thread_top_related_job(spark: SparkSession, folder: str) -> DataFrame:
+    return thread_top_related(read_posts(spark, folder))
+
+
+THREAD_TOP_RELATED_SQL = f"""
+WITH p AS ({THREAD_PAIR_SHARED_USERS_SQL}),
+both_ways AS (SELECT thread_a AS thread_id, thread_b AS related_id, shared_users FROM p
+              UNION ALL
+              SELECT thread_b, thread_a, shared_users FROM p),
+ranked AS (SELECT thread_id, row_number() OVER (PARTITION BY thread_id
+                                                ORDER BY shared_users DESC, related_id) AS pos,
+                  related_id, shared_users FROM both_ways)
+SELECT thread_id, pos, related_id, shared_users FROM ranked WHERE pos <= 10
+"""
+
+
 def late_posts(posts: DataFrame, lateness_s: int = 3600) -> DataFrame:
     """Post rows received more than ``lateness_s`` seconds after posting,
     with the delay in whole seconds (rounded down)."""

@@ -64,6 +64,7 @@ CASES = [
     (T.user_thread_counts_job, T.USER_THREAD_COUNTS_SQL),
     (T.posts_dedup_job, T.POSTS_DEDUP_SQL),
     (T.thread_pair_shared_users_job, T.THREAD_PAIR_SHARED_USERS_SQL),
+    (T.thread_top_related_job, T.THREAD_TOP_RELATED_SQL),
     (T.late_posts_job, T.LATE_POSTS_SQL),
     (T.thread_daily_activity_job, T.THREAD_DAILY_ACTIVITY_SQL),
 ]
