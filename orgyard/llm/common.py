@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgyard.session import checkpoint_root
+from orgyard.session import checkpoint_root, new_work_dir
 from orgyard.sources.tables import table_path
 
 
@@ -21,6 +21,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once and kept as a Parquet table in the shared
+    checkpoint folder: smaller than a checkpoint, without order."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_key() -> Column:
     """Tells rows apart that repeat a ``doc_id`` with another text."""
     return F.xxhash64("text")
