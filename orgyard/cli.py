@@ -22,6 +22,9 @@ from orgyard.sources.tables import read_landed_lines, read_posts
 from orgyard.sources.text_files import read_text_lines
 from orgyard.streaming import jobs as streaming
 
+# Written in order, without the position column.
+RANKINGS = ("income_ranking", "income_ranking_by_name", "top_salaries", "related_threads")
+
 MODULES = (workforce, hierarchy, threads, landed, streaming)
 
 
@@ -64,6 +67,8 @@ def main(argv=None) -> None:
     result = find_job(args.job)(spark, args.tables)
     if "pos" in result.columns:
         result = result.orderBy("pos")
+        if args.job in RANKINGS:
+            result = result.drop("pos")
     if "line" in result.columns:
         write_lines(result.select("line"), args.out)
     else:

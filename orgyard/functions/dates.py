@@ -62,17 +62,20 @@ def parse_report_date(c, as_of=DEFAULT_AS_OF) -> Column:
 
 def _date_from_runs(runs: Column, ref: Column) -> Column:
     d_txt, m_txt, y_txt = (F.get(runs, i) for i in range(3))
-    # Very long digit runs cannot give a date in range; keep the arithmetic
-    # inside 64 bits by refusing them up front.
-    small = (F.length(d_txt) <= 9) & (F.length(m_txt) <= 9) & (F.length(y_txt) <= 9)
+    # Numbers of over nine digits cannot give a date in range; refusing them
+    # keeps the arithmetic inside 64 bits.
+    small = F.lit(True)
+    for run in (d_txt, m_txt, y_txt):
+        small = small & (F.length(F.ltrim(run, F.lit("0"))) <= 9)
     day = d_txt.try_cast("bigint")
     month = m_txt.try_cast("bigint")
     year = y_txt.try_cast("bigint")
     window_start = F.add_months(ref, -12 * CENTURY_LOOKBACK_YEARS)
-    base_century = (F.floor(F.year(window_start) / 100) * 100).cast("bigint")
-    first_try = _rolled_date(base_century + year, month, day)
-    second_try = _rolled_date(base_century + year + 100, month, day)
-    two_digit = F.when(first_try >= window_start, first_try).otherwise(second_try)
+    # Days and months may roll over by many years, so the century depends on them.
+    years = year + (month - 1) / 12 + (day - 1) / 365.2425
+    century = (F.floor((F.year(window_start) - years) / 100) * 100).cast("bigint")
+    tries = [_rolled_date(century + year + 100 * i, month, day) for i in range(3)]
+    two_digit = F.coalesce(*[F.when(t >= window_start, t) for t in tries])
     literal = _rolled_date(year, month, day)
     parsed = F.when(F.length(y_txt) == 2, two_digit).otherwise(literal)
     return F.when(runs.isNotNull() & small, parsed)

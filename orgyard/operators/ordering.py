@@ -7,7 +7,8 @@ counts:
 
 1. sort globally (range partitioning spreads the rows over many tasks),
 2. tag each row with its task number and its index inside the task
-   (``monotonically_increasing_id`` packs both),
+   (``monotonically_increasing_id`` packs both) and store the tagged rows in the
+   checkpoint folder,
 3. count rows per task (one small row per task), turn the counts into
    starting offsets and broadcast them back (their size is bounded by the
    number of tasks, not by the data).
@@ -22,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orgyard.session import checkpoint_root
+
 _INDEX_BITS = 33
 _INDEX_MASK = (1 << _INDEX_BITS) - 1
 
@@ -40,8 +43,10 @@ def with_position(df: DataFrame, order: list, name: str = "pos") -> DataFrame:
     order.  The result is also sorted by position within each task.
     """
     ordered = df.orderBy(*order, _row_hash(df))
-    tagged = (ordered
-              .withColumn("_mid", F.monotonically_increasing_id())
+    # Counted and numbered from one stored copy: a second run of the sort may
+    # deal its tasks differently.
+    checkpoint_root(df.sparkSession)
+    tagged = (ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
               .withColumn("_task", F.shiftright("_mid", _INDEX_BITS))
               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_INDEX_MASK))))
     counts = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))

@@ -7,28 +7,6 @@ from pyspark.sql import functions as F
 
 from orgyard.functions.text import trimmed
 
-# Largest row count a side may have to be shipped to every task as a broadcast
-# hash table.  The check runs on the actual data, so the decision holds at any
-# scale; above the bound the join is left to a shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                       bound_by: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Counting ``max_rows + 1`` rows stops early on large inputs.  ``bound_by``
-    may name a cheaper DataFrame with at least as many rows as ``df`` (for
-    example the table that ``df`` aggregates), which is counted instead.
-    Otherwise the DataFrame is returned unchanged and Spark plans a shuffle
-    join (adaptive execution may still broadcast it from runtime statistics).
-    """
-    probe = df if bound_by is None else bound_by
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def dept_current(dept: DataFrame) -> DataFrame:
     """One department row per ``deptno``.
 
@@ -52,13 +30,10 @@ def join_dept(emp: DataFrame, dept: DataFrame, how: str = "inner") -> DataFrame:
     """Employee rows (or per-id aggregates) with their reduced department,
     joined on ``deptno``.
 
-    The department list is a dimension table.  Its reduced form is broadcast
-    after checking the raw list's row count (an upper bound, and a plain scan
-    rather than an aggregation), so the employee side is never shuffled for
-    the join.
+    The department list is a dimension table: Spark broadcasts it while its
+    size is under the session's threshold, and shuffles both sides beyond.
     """
-    reduced = dept_current(dept)
-    return emp.join(broadcast_if_small(reduced, bound_by=dept.select("deptno")), "deptno", how)
+    return emp.join(dept_current(dept), "deptno", how)
 
 
 def total_income(sal="sal", comm="comm") -> Column:

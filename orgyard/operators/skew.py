@@ -6,12 +6,13 @@ in thousands of threads, joined with itself) instead produces
 ``left_rows(key) * right_rows(key)`` output rows in whichever task owns the
 key.  :func:`split_hot_key_join` spreads such keys:
 
-1. find the keys of the left side with more than ``T`` rows, keeping at most
-   ``max_hot_keys`` of them (the largest), so the hot-key table has a proven
-   size bound and is broadcast;
-2. each hot key with ``c`` left rows is split ``s = min(max_split, ceil(c / T))``
-   ways: its left rows get a deterministic salt in ``[0, s)`` from a row hash,
-   its right rows are replicated once per salt;
+1. find the hot keys of the left side: those with more than ``T`` rows, where
+   ``T`` is at least one ``MOST_HOT_KEYS``-th of all its rows.  So there are never
+   more than ``MOST_HOT_KEYS`` of them, whatever the data, and their table is
+   broadcast;
+2. each hot key with ``c`` left rows is split ``ceil(c / T)`` ways: its left rows
+   get a deterministic salt from a row hash, its right rows are replicated once
+   per salt;
 3. the join runs on ``(key, salt)``, so the hot key's output is produced by
    ``s`` tasks.  Cold keys keep salt 0 and are not replicated.
 """
@@ -22,28 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_HOT_ROWS = 2_000
-MAX_HOT_KEYS = 100_000
-MAX_SPLIT = 512
+MOST_HOT_KEYS = 10_000
 
 
 def hot_keys(df: DataFrame, key: str, min_hot_rows: int = MIN_HOT_ROWS,
-             max_hot_keys: int = MAX_HOT_KEYS, max_split: int = MAX_SPLIT) -> DataFrame:
-    """``(key, _split)`` for the keys with more than ``min_hot_rows`` rows.
-
-    At most ``max_hot_keys`` keys are returned (the largest ones, a
-    take-ordered top-k), so the table is small whatever the data; lesser keys
-    above the threshold are left to adaptive skew handling.  A key with ``c``
-    rows is split ``min(max_split, ceil(c / min_hot_rows))`` ways.
-    """
+             most_hot_keys: int = MOST_HOT_KEYS) -> DataFrame:
+    """``(key, _split)`` for the keys with more than ``min_hot_rows`` rows and
+    more than one ``most_hot_keys``-th of all rows, so fewer than that many."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    top = (counts.where(F.col("_n") > min_hot_rows)
-           .orderBy(F.desc("_n")).limit(max_hot_keys))
-    split = F.least(F.lit(max_split), F.ceil(F.col("_n") / F.lit(min_hot_rows))).cast("int")
-    return top.select(key, split.alias("_split"))
+    total = counts.agg(F.sum("_n")).scalar()
+    least = F.greatest(F.lit(float(min_hot_rows)), total / F.lit(most_hot_keys))
+    return (counts.where(F.col("_n") > least)
+            .select(key, F.ceil(F.col("_n") / least).cast("int").alias("_split")))
 
 
 def split_hot_key_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                       min_hot_rows: int = MIN_HOT_ROWS, max_split: int = MAX_SPLIT,
+                       min_hot_rows: int = MIN_HOT_ROWS,
                        hot: DataFrame | None = None) -> DataFrame:
     """``left.join(right, key, how)`` with hot keys of ``left`` split.
 
@@ -54,7 +49,7 @@ def split_hot_key_join(left: DataFrame, right: DataFrame, key: str, how: str = "
     table joined once per micro-batch).
     """
     if hot is None:
-        hot = hot_keys(left, key, min_hot_rows=min_hot_rows, max_split=max_split)
+        hot = hot_keys(left, key, min_hot_rows=min_hot_rows)
     hot = F.broadcast(hot)
     salt = F.when(F.col("_split").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_split")))

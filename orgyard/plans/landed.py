@@ -156,7 +156,7 @@ def run_from_landed(landed: DataFrame, out_dir: str, job: str, as_of=DEFAULT_AS_
     Lines are routed and classified once (checkpointed); rejected lines go to
     ``quarantine/``, counts per reason to ``rejects/``, and the result to
     ``result/`` (tab-separated; earliest hires as report lines, related
-    threads in order).  With ``strict`` any rejected line fails the run first.
+    threads as the stages ``cohort/``, ``counts/`` and ``ranked/``).  With ``strict`` any rejected line fails the run first.
     """
     classified = L.classify(landed).checkpoint()
     if strict:
@@ -172,8 +172,7 @@ def run_from_landed(landed: DataFrame, out_dir: str, job: str, as_of=DEFAULT_AS_
                                          as_of)
         write_lines(earliest_hire_lines(r), result_dir)
     elif job == "related_threads":
-        r = threads.related_threads(L.post_rows(classified), seed)
-        write_tsv(r.orderBy("pos").select("thread_id", "user_count"), result_dir)
+        threads.related_threads_staged(landed.sparkSession, L.post_rows(classified), result_dir, seed)
     else:
         raise ValueError(f"no end-to-end landed run for {job}")
 
@@ -224,7 +223,9 @@ def _date_sql(s: str) -> str:
         return (f"CAST(make_date(CAST({year} AS BIGINT), 1, 1) + to_months(CAST({m} AS BIGINT) - 1)"
                 f" + to_days(CAST({d} AS BIGINT) - 1) AS DATE)")
 
-    two = (f"CASE WHEN {roll(f'1900 + CAST({y} AS BIGINT)')} >= DATE '1936-01-01' "
+    two = (f"CASE WHEN {roll(f'1800 + CAST({y} AS BIGINT)')} >= DATE '1936-01-01' "
+           f"THEN {roll(f'1800 + CAST({y} AS BIGINT)')} "
+           f"WHEN {roll(f'1900 + CAST({y} AS BIGINT)')} >= DATE '1936-01-01' "
            f"THEN {roll(f'1900 + CAST({y} AS BIGINT)')} ELSE {roll(f'2000 + CAST({y} AS BIGINT)')} END")
     return (f"CASE WHEN regexp_matches({s}, '{pat}') THEN "
             f"CASE WHEN length({y}) = 2 THEN {two} ELSE {roll(y)} END END")

@@ -16,10 +16,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orgyard.functions.text import blank_to_null
 from orgyard.functions.times import utc_day
 from orgyard.operators import cooccurrence as C
 from orgyard.operators.ordering import with_group_position, with_position
-from orgyard.sources.sinks import read_tsv, write_tsv
+from orgyard.sources.sinks import STAGE_NULL, read_tsv, write_tsv
 from orgyard.sources.tables import read_posts, read_rec_requests
 
 DEFAULT_SEED = "t1"
@@ -101,9 +102,9 @@ def related_threads_staged(spark: SparkSession, posts: DataFrame, out_dir: str,
     cohort_dir = os.path.join(out_dir, "cohort")
     counts_dir = os.path.join(out_dir, "counts")
     ranked_dir = os.path.join(out_dir, "ranked")
-    write_tsv(related_threads_cohort(posts, seed), cohort_dir)
+    write_tsv(related_threads_cohort(posts, seed), cohort_dir, null_text=STAGE_NULL)
     cohort = read_tsv(spark, cohort_dir, "thread_id string, user_id string")
-    write_tsv(C.thread_counts(cohort), counts_dir)
+    write_tsv(C.thread_counts(cohort), counts_dir, null_text=STAGE_NULL)
     counts = read_tsv(spark, counts_dir, "thread_id string, user_count bigint")
     ranked = rank_related(counts)
     write_tsv(ranked.orderBy("pos").select("thread_id", "user_count"), ranked_dir)
@@ -112,8 +113,8 @@ def related_threads_staged(spark: SparkSession, posts: DataFrame, out_dir: str,
 
 def related_threads_batch(posts: DataFrame, rec_requests: DataFrame) -> DataFrame:
     """Related threads for every distinct seed named in the request log."""
-    seeds = (rec_requests.select(F.trim(F.col("thread_id")).alias("seed"))
-             .where(F.col("seed").isNotNull() & (F.col("seed") != "")).distinct())
+    seeds = (rec_requests.select(blank_to_null("thread_id").alias("seed"))
+             .where(F.col("seed").isNotNull()).distinct())
     counts = C.seeded_pair_counts(C.participation(posts), seeds)
     ranked = with_group_position(counts, ["seed"], [F.desc("user_count"), F.asc("thread_id")])
     return ranked.select("seed", "pos", "thread_id", "user_count")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from orgyard.functions.dates import DEFAULT_AS_OF, format_report_date
 from orgyard.functions.text import blank_to_null, trimmed, upper_prefix_match
 from orgyard.operators.ordering import with_group_rank, with_position
-from orgyard.operators.relational import (broadcast_if_small, dept_current,
+from orgyard.operators.relational import (dept_current,
                                           join_dept, tagged_union, total_income,
                                           truncated_div)
 from orgyard.sources.tables import read_dept, read_emp
@@ -725,7 +725,7 @@ SELECT ename, empno, sal, comm FROM (
 
 def emp_unknown_dept(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """Employee rows whose department id is null or not in the list."""
-    ids = broadcast_if_small(dept.select("deptno").distinct())
+    ids = dept.select("deptno").distinct()
     miss = emp.join(ids, "deptno", "left_anti")
     return miss.select("empno", trimmed("ename").alias("ename"), "deptno")
 

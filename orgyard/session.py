@@ -62,14 +62,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When the
-    session has none, a fresh temporary folder is created and registered, which
-    is only appropriate for local runs.
+    session has none, a local run gets a fresh temporary folder, and a cluster run
+    fails: its executors share no local folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="orgyard-ckpt-")
         sc.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

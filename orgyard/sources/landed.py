@@ -50,8 +50,8 @@ def route(landed: DataFrame) -> DataFrame:
 
 def _fields(line: Column) -> Column:
     no_bom = F.regexp_replace(line, "^" + BYTE_ORDER_MARK, "")
-    no_cr = F.regexp_replace(no_bom, "\r+$", "")
-    no_trailing = F.regexp_replace(no_cr, ",+$", "")
+    no_cr = F.regexp_replace(no_bom, r"\r+\z", "")
+    no_trailing = F.regexp_replace(no_cr, r",+\z", "")
     parts = F.split(no_trailing, ",", -1)
     return F.transform(parts, lambda x: F.when(trimmed(x) != "", trimmed(x)))
 

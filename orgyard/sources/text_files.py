@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orgyard.session import checkpoint_root
+
 
 def read_text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """All lines of the text files under ``path`` as ``(path, line_no, line)``."""
@@ -31,6 +33,9 @@ def read_text_lines(spark: SparkSession, path: str, recursive: bool = True) -> D
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.col("value").alias("line"),
                    F.monotonically_increasing_id().alias("_id")))
+    # Both uses below must see the same ids, however files are split meanwhile.
+    checkpoint_root(spark)
+    raw = raw.checkpoint()
     blocks = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"),
                                                 F.min("_id").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(

@@ -29,12 +29,17 @@ def expected(d_txt: str, m_txt: str, y_txt: str):
     d, m, y = int(d_txt), int(m_txt), int(y_txt)
     if len(y_txt) != 2:
         return _roll(y, m, d)
-    start = AS_OF.replace(year=AS_OF.year - 80)
-    base = (start.year // 100) * 100
-    first = _roll(base + y, m, d)
-    if first is not None and first >= start:
-        return first
-    return _roll(base + 100 + y, m, d)
+    start, end = (AS_OF.replace(year=AS_OF.year + n) for n in (-80, 20))
+    found = [_roll(century + y, m, d) for century in range(0, 2100, 100)]
+    return next(x for x in found if x and start <= x < end)
+
+
+def test_long_digit_runs_and_far_roll_overs(spark):
+    """Expected dates worked out by hand."""
+    cases = {"0000000002-04月-1981": dt.date(1981, 4, 2), "01-600月-90": dt.date(1939, 12, 1),
+             "02-4月-81": dt.date(1981, 4, 2), "31-2月-81": dt.date(1981, 3, 3), "1-1月-35": dt.date(2035, 1, 1)}
+    got = spark.createDataFrame([(c,) for c in cases], "s string").select("s", parse_report_date("s", AS_OF).alias("d"))
+    assert {r.s: r.d for r in got.collect()} == cases
 
 
 digits = st.integers(min_value=0, max_value=99)

@@ -46,3 +46,12 @@ def test_group_position_and_rank(spark):
         for i, r in enumerate(ordered):
             assert pos[r[2]] == i + 1
             assert rank[r[2]] == 1 + sum(1 for o in members if o[1] > r[1])
+
+
+def test_positions_are_dense_after_union_and_join(spark):
+    """Three million rows, ranked twice and combined before any action."""
+    df = spark.range(3_000_000).select(F.xxhash64("id").alias("v"))
+    first = with_position(df.repartition(16), [F.desc("v")])
+    both = first.union(with_position(df, [F.asc("v")])).groupBy("pos").count()
+    n, least, most, twice = both.agg(F.count("*"), F.min("pos"), F.max("pos"), F.sum((F.col("count") == 2).cast("int"))).first()
+    assert (n, least, most, twice) == (3_000_000, 1, 3_000_000, 3_000_000)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from orgyard.plans import landed
 from orgyard.plans import workforce as W
 
 from .support import assert_same_rows, duck
@@ -16,6 +17,7 @@ CASES = [
     (W.dept_headcount_avg_job, W.DEPT_HEADCOUNT_AVG_SQL),
     (W.dept_headcount_avg_report_job, W.DEPT_HEADCOUNT_AVG_REPORT_SQL),
     (W.dept_earliest_hire_job, W.DEPT_EARLIEST_HIRE_SQL),
+    (landed.dept_earliest_hire_report_job, landed.DEPT_EARLIEST_HIRE_REPORT_SQL),
     (W.earliest_hire_per_city_job, W.EARLIEST_HIRE_PER_CITY_SQL),
     (W.city_payroll_job, W.CITY_PAYROLL_SQL),
     (W.city_payroll_merged_job, W.CITY_PAYROLL_MERGED_SQL),
