@@ -34,9 +34,10 @@ def text_key() -> Column:
     return F.xxhash64("text")
 
 
-def same(left: DataFrame, right: DataFrame, *names: str) -> Column:
-    """Equality of the named columns, a null being equal to a null."""
-    out = F.lit(True)
-    for name in names:
-        out = out & left[name].eqNullSafe(right[name])
-    return out
+def join_same(left: DataFrame, right: DataFrame, names: list[str], how: str = "left") -> DataFrame:
+    """Join on the named columns, a null being equal to a null; they stay once."""
+    other = right.withColumnsRenamed({n: f"_other_{n}" for n in names})
+    equal = F.lit(True)
+    for n in names:
+        equal = equal & F.col(n).eqNullSafe(F.col(f"_other_{n}"))
+    return left.join(other, equal, how).drop(*[f"_other_{n}" for n in names])

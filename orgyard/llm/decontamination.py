@@ -27,7 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgyard.llm.common import checkpointed, read, same
+from orgyard.llm.common import checkpointed, join_same, read
 
 WIDTH = 8
 COVERAGE = 0.5
@@ -122,7 +122,7 @@ def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the rows that contain an item of the benchmark."""
     hits = contaminated(docs.select("doc_id", "text"), items).select("doc_id", "text_key").distinct()
     left = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
-    return left.join(hits, same(left, hits, "doc_id", "text_key"), "left_anti").select("row.*")
+    return join_same(left, hits, ["doc_id", "text_key"], "left_anti").select("row.*")
 
 
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:

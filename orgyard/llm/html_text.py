@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orgyard.llm.common import checkpointed, read, same
+from orgyard.llm.common import checkpointed, join_same, read
 
 #: A part is a template if it recurs on so many pages and on this share of its host's pages.
 MIN_PAGES = 5
@@ -195,8 +195,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     left = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
                         F.xxhash64("html").alias("page_key"))
     lost = recurring_parts(pages, min_pages, min_share)
-    return (left.join(lost, same(left, lost, "page_id", "page_key"), "left")
-            .select(left["page_id"], "url", _main_text("html", "templates").alias("text")))
+    return (join_same(left, lost, ["page_id", "page_key"])
+            .select("page_id", "url", _main_text("html", "templates").alias("text")))
 
 
 def html_text_job(spark: SparkSession, folder: str) -> DataFrame:

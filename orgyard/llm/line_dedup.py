@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orgyard.llm.common import checkpointed, read, same, text_key
+from orgyard.llm.common import checkpointed, join_same, read, text_key
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -165,7 +165,7 @@ def without_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     dropped lines, ``n_lines`` before, ``n_dropped``)."""
     left = docs.select(F.struct(*docs.columns).alias("row"),
                        F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"))
-    return (left.join(bitmaps, same(left, bitmaps, "doc_id", "text_key"), "left")
+    return (join_same(left, bitmaps, ["doc_id", "text_key"])
             .select("row", _kept("row.text", "keep").alias("kept")))
 
 

@@ -25,10 +25,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orgyard.llm.common import checkpointed, read, same
+from orgyard.llm.common import checkpointed, read
 from orgyard.llm.components import connected_components
 
 WORDS = 4
@@ -173,19 +173,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, radius: int = RAD
 def one_of_each_group(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of the smallest
     ``doc_id``, then of the least text hash."""
-    groups = near_duplicate_groups(docs, words, radius)
-    # A group without any doc_id still keeps one row, so group by fingerprints then.
+    key = F.xxhash64("doc_id", "text_key").alias("key")
+    # Where no member of a group has a doc_id, each fingerprint keeps one row.
     group = F.coalesce("component_id", "fp"), F.col("component_id").isNull()
-    kept = groups.groupBy(*group).agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("m")).select("m.doc_id", "m.text_key")
+    kept = (near_duplicate_groups(docs, words, radius).groupBy(*group)
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("m"))
+            .select("m.doc_id", "m.text_key").select(key, F.col("doc_id").alias("kept_id")))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.xxhash64("text").alias("text_key"))
-    repeated = groups.groupBy("doc_id", "text_key").count().where("count > 1").drop("count")
-    kept = kept.join(repeated.withColumn("repeated", F.lit(True)), same(kept, repeated, "doc_id", "text_key"), "left")
-    kept = kept.select(kept["doc_id"], kept["text_key"], "repeated")
-    met = rows.join(kept, same(rows, kept, "doc_id", "text_key")).select("row", rows["doc_id"], rows["text_key"], "repeated")
-    once = met.where("repeated").groupBy("doc_id", "text_key").agg(F.first("row").alias("row")).select("row")
-    return met.where("repeated is null").select("row").union(once).select("row.*")
+                       F.xxhash64("text").alias("text_key")).withColumn("key", key)
+    repeat = F.row_number().over(Window.partitionBy("key", "doc_id", "text_key").orderBy("key"))
+    return (rows.join(kept, "key").where(F.col("doc_id").eqNullSafe(F.col("kept_id")))
+            .withColumn("repeat", repeat).where("repeat = 1").select("row.*"))
 
 
 def simhash_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orgyard.llm.common import read, same, stored
+from orgyard.llm.common import join_same, read, stored
 
 WINDOW = 50
 GROUP = 12
@@ -184,8 +184,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, group: int = G
                .select("doc_id", "text_key", F.col("start").alias("first"), F.lit(1).alias("windows")))
     spans = (factors.union(repeats).groupBy("doc_id", "text_key")
              .agg(F.collect_list(F.struct("first", "windows")).alias("spans")))
-    return (texts.join(spans, same(texts, spans, "doc_id", "text_key"), "left")
-            .select(texts["doc_id"], _kept(window)(texts["text"], "spans").alias("kept"))
+    return (join_same(texts, spans, ["doc_id", "text_key"])
+            .select("doc_id", _kept(window)("text", "spans").alias("kept"))
             .select("doc_id", "kept.*"))
 
 

@@ -32,9 +32,9 @@ from orgyard.llm.common import checkpointed, read
 NEAREST = 20
 SAMPLE = 4000
 RECALL = 0.97
-PART_ROWS = 4096
+PART_ROWS = 6144
 MOST_PARTS = 256
-BLOCK = 2048
+BLOCK = 8192
 
 
 def neighbour_graph(x: np.ndarray, links: int) -> np.ndarray:
