@@ -280,7 +280,8 @@ def find_personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the patterns' finds by kind and a digest of them, and all spans."""
     found = find_personal_data(read(spark, folder, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("found.base", lambda s, k=k: s.startswith(k + ":"))).cast("long").alias(f"n_{k}")
-              for k in KINDS]
+    kinds = F.transform("found.base", lambda s: F.substring_index(s, ":", 1))
+    counts = [F.size(F.array_remove(F.array_append(kinds, F.lit("")), kind)) for kind in KINDS]
+    counts = [(F.size(kinds) + 1 - left).cast("long").alias(f"n_{kind}") for kind, left in zip(KINDS, counts)]
     return found.select("row.doc_id", *counts, F.sha2(F.array_join("found.base", ","), 256).alias("base_sha256"),
                         F.array_join("found.spans", ",").alias("spans"))

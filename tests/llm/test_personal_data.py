@@ -2,13 +2,14 @@
 
 All addresses and numbers here are made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
 
 import numpy as np
 
-from orgyard.llm.personal_data import Tagger, find_personal_data, luhn, pattern_spans
+from orgyard.llm.personal_data import KINDS, Tagger, find_personal_data, luhn, pattern_spans, personal_data_job
 
 
 def plain(text):
@@ -79,3 +80,15 @@ def test_tagger_adds_what_patterns_miss(spark, sf01):
 
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_report_counts_what_patterns_find(spark, tmp_path):
+    rows = [(1, "x@y.org and a.b@c.de at 10.1.2.3, +1 (555) 010-9999"), (2, None), (3, "4111111111111111")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone, r.base_sha256, r.spans)
+           for r in personal_data_job(spark, str(tmp_path)).collect()}
+    told = lambda text: ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in plain(text or ""))
+    for doc, text in rows:
+        assert got[doc][4] == hashlib.sha256(told(text).encode()).hexdigest()
+        assert set(told(text).split(",")) - {""} <= set(got[doc][5].split(","))
+    assert [got[i][:4] for i in (1, 2, 3)] == [(2, 1, 0, 1), (0, 0, 0, 0), (0, 0, 1, 0)]
