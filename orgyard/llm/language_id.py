@@ -129,14 +129,17 @@ def is_held_out() -> Column:
 
 def learn(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Fit on up to ``per_language`` texts of each language (pieces of up to
-    SAMPLE_CHARS from anywhere in a text), chosen by a hash of the id."""
+    SAMPLE_CHARS from anywhere in a text).  A hash of the id deals a language's
+    texts into that many slots, and each slot keeps one, so that no task gets
+    all texts of a common language."""
     start = 1 + F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "piece")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(per_language)).alias("slot")
+    order = Window.partitionBy("lang", "slot").orderBy(F.xxhash64("doc_id"), "doc_id", "piece")
     rows = (docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out()
                        & F.col("text").rlike(r"\p{L}"))
-            .select("lang", "doc_id", F.substring(F.col("text"), start.cast("int"), F.lit(SAMPLE_CHARS)).alias("piece"))
-            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-            .orderBy("n", "lang").limit(per_language * MOST_LANGUAGES).collect())
+            .select("lang", "doc_id", slot, F.substring(F.col("text"), start.cast("int"), F.lit(SAMPLE_CHARS)).alias("piece"))
+            .withColumn("n", F.row_number().over(order)).where("n = 1")
+            .orderBy("slot", "lang").limit(per_language * MOST_LANGUAGES).collect())
     if not rows:
         return [], np.zeros((_FEATURES, 0), np.float32)
     return fit([r.piece for r in rows], [r.lang for r in rows])
