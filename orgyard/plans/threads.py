@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgyard.functions.text import blank_to_null
@@ -136,12 +136,22 @@ FROM cnt
 """
 
 
+#: Sketches of 2^12 registers: a relative error of about 1.3%.
+SKETCH_SIZE = 12
+
+
+def _estimated_users(size: int) -> Column:
+    """Distinct users by a HyperLogLog sketch, which stays a short list of hashes
+    (and so all but exact) while a thread has few users."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(size)))
+
+
 def related_threads_approx(posts: DataFrame, seed: str = DEFAULT_SEED,
-                           rsd: float = 0.02) -> DataFrame:
+                           sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Related threads with estimated shared-user counts.
 
     The cohort is found exactly, but posts are not deduplicated per (thread,
-    user): each thread's cohort posts feed a HyperLogLog++ sketch that is
+    user): each thread's cohort posts feed a HyperLogLog sketch that is
     merged map-side, so the job needs a single shuffle of sketches.
     """
     seed = C.clean_seed(seed)
@@ -151,7 +161,7 @@ def related_threads_approx(posts: DataFrame, seed: str = DEFAULT_SEED,
     users = p.where(F.col("thread_id") == F.lit(seed)).select("user_id").distinct()
     reach = p.join(users, "user_id", "left_semi")
     est = reach.groupBy("thread_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("user_count"))
+        _estimated_users(sketch_size).alias("user_count"))
     return rank_related(est)
 
 
@@ -179,12 +189,10 @@ FROM posts GROUP BY 1
 """
 
 
-def thread_user_counts_approx(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
+def thread_user_counts_approx(posts: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Per trimmed thread, an estimate of its distinct known users
-    (HyperLogLog++, merged map-side; one shuffle of sketches)."""
-    p = C.clean_posts(posts)
-    return p.groupBy("thread_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users"))
+    (HyperLogLog, merged map-side; one shuffle of sketches)."""
+    return C.clean_posts(posts).groupBy("thread_id").agg(_estimated_users(sketch_size).alias("users"))
 
 
 def thread_user_counts_approx_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,11 +265,10 @@ def thread_top_related(posts: DataFrame, k: int = 10) -> DataFrame:
     thread related to nearly every other one still sends only ``k`` rows per
     task.  Ties go to the smaller thread id (binary order).
     """
-    pairs = thread_pair_shared_users(posts)
-    both = pairs.select(F.col("thread_a").alias("thread_id"),
-                        F.col("thread_b").alias("related_id"), "shared_users").unionByName(
-        pairs.select(F.col("thread_b").alias("thread_id"),
-                     F.col("thread_a").alias("related_id"), "shared_users"))
+    ways = [F.struct(F.col(a).alias("thread_id"), F.col(b).alias("related_id"))
+            for a, b in (("thread_a", "thread_b"), ("thread_b", "thread_a"))]
+    both = (thread_pair_shared_users(posts).select(F.explode(F.array(*ways)).alias("way"), "shared_users")
+            .select("way.*", "shared_users"))
     w = Window.partitionBy("thread_id").orderBy(F.desc("shared_users"), F.asc("related_id"))
     ranked = both.withColumn("pos", F.row_number().over(w).cast("bigint")) \
         .where(F.col("pos") <= k)

@@ -142,20 +142,15 @@ def quarantine(classified: DataFrame) -> DataFrame:
             .select("path", "line_no", "table_name", "reason", "line"))
 
 
-def unreadable_dates(classified: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Accepted employee lines whose present hire-date text is unreadable."""
-    ok = classified.where((F.col("table_name") == "emp") & F.col("reason").isNull())
-    raw = _field(4)
-    return ok.where(raw.isNotNull() & parse_report_date(raw, as_of).isNull())
-
-
 def reject_counts(classified: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """``(table_name, reason, lines)`` for rejected lines plus ``bad_date``."""
-    rejected = classified.where(F.col("reason").isNotNull()).select("table_name", "reason")
-    dates = unreadable_dates(classified, as_of).select(
-        "table_name", F.lit("bad_date").alias("reason"))
-    return (rejected.unionByName(dates).groupBy("table_name", "reason")
-            .agg(F.count(F.lit(1)).alias("lines")))
+    raw = _field(4)
+    bad_date = (F.col("table_name") == "emp") & raw.isNotNull() & parse_report_date(raw, as_of).isNull()
+    reason = F.coalesce("reason", F.when(bad_date, F.lit("bad_date")))
+    # Accepted lines count as 0 and go after grouping: a filter on the reason itself
+    # would be moved to the lines and work out every reason twice.
+    return (classified.select("table_name", reason.alias("reason")).groupBy("table_name", "reason")
+            .agg(F.count("reason").alias("lines")).where("lines > 0"))
 
 
 def file_validation(classified: DataFrame) -> DataFrame:
