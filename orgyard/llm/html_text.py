@@ -2,9 +2,11 @@
 
 Sites repeat their menus, boxes and notices from page to page.  Every element
 that can hold such a part is hashed with all that is in it, Spark counts the
-hashes per host, and a page loses the elements that recur on many pages of its
-host.  Articles repeat too, when a site shows one text at several addresses;
-so the paragraphs and headings of a marked article are never counted.
+hashes per host, and a page loses the elements that recur with many articles of
+its host.  Articles repeat too, when a site shows one text at several addresses;
+so an element counts once for each distinct article that it is in or beside, and
+no page loses an element that holds its article.  Paragraphs and headings of a
+marked article are never counted: prose may be quoted.
 
 What a page itself marks as a menu, header, footer, side bar, notice, advert,
 form, script, style or reader comment goes in any case, also on hosts with few
@@ -30,8 +32,8 @@ from pyspark.sql import types as T
 
 from orgyard.llm.common import checkpointed, join_same, read
 
-#: A part is a template if it recurs on so many pages and on this share of its host's pages.
-MIN_PAGES = 5
+#: A part is a template if it recurs with so many distinct articles, and on this share of its host's pages.
+MIN_ARTICLES = 5
 MIN_SHARE = 0.1
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -61,13 +63,24 @@ class _Element:
         self.content = xxhash.xxh64(tag)
 
 
-class _Page:
-    """Collects ``blocks`` as (place, text), and ``parts``: the hashes of the
-    elements that may be a template.  place: 2 in an article, 1 in the main
-    part, 0 elsewhere."""
+def _hash(texts) -> int:
+    """The hash of some texts, signed as Spark has it."""
+    return _signed(xxhash.xxh64_intdigest("\n".join(texts)))
+
+
+def _signed(value: int) -> int:
+    return value - ((value >> 63) << 64)
 
-    def __init__(self, templates=frozenset()):
-        self.templates, self.parts, self.blocks, self.words = templates, set(), [], []
+
+class _Page:
+    """Collects ``blocks`` as (place, text); place: 2 in an article, 1 in the
+    main part, 0 elsewhere.  Elements are noted with the range of their blocks:
+    ``parts``, which may be a template, as (hash, first, end, whether
+    in an article), and ``bodies``, the outermost articles and main
+    parts, as (place, first, end)."""
+
+    def __init__(self):
+        self.parts, self.bodies, self.blocks, self.words = [], [], [], []
         self.open = [_Element("", True, 0, 0)]
 
     def flush(self):
@@ -121,13 +134,14 @@ class _Page:
 
     def close_one(self):
         element = self.open.pop()
-        content = element.content.intdigest()
-        self.open[-1].content.update(content.to_bytes(8, "little"))
+        above, content = self.open[-1], element.content.intdigest()
+        above.content.update(content.to_bytes(8, "little"))
+        if len(self.blocks) == element.first:
+            return
+        if element.place > above.place:
+            self.bodies.append((element.place, element.first, len(self.blocks)))
         if element.tag in _PARTS or element.tag == "p" and element.place < 2:
-            content -= (content >> 63) << 64  # signed, as Spark has it
-            self.parts.add(content)
-            if content in self.templates:
-                del self.blocks[element.first:]
+            self.parts.append((_signed(content), element.first, len(self.blocks), element.place == 2))
 
     def read(self, html: str | None):
         html, at = html or "", 0
@@ -154,16 +168,50 @@ class _Page:
         return self
 
 
+    def body(self) -> tuple[int, int]:
+        """The range of the page's article, else of its main part, else of all:
+        the longest, if there are several."""
+        size = lambda b: sum(len(text) for _, text in self.blocks[b[1]:b[2]])
+        return max(self.bodies, key=lambda b: (b[0], size(b)), default=(0, 0, len(self.blocks)))[1:]
+
+    def candidates(self) -> set[tuple[int, int]]:
+        """Every part that may be a template, with the hash of the article that
+        it is in, or else of the page's article."""
+        texts, (first, end) = [text for _, text in self.blocks], self.body()
+        own = _hash(texts[first:end])
+        articles = [(f, e, _hash(texts[f:e])) for place, f, e in self.bodies if place == 2]
+        found, at = set(), 0
+        for part, f, e, inside in self.parts:  # in the order of their ends, as the articles are
+            if inside:
+                while articles[at][1] < e:
+                    at += 1
+                found.add((part, articles[at][2]))
+            elif not self.bodies or not f <= first < end <= e:
+                found.add((part, own))
+        return found
+
+    def text(self, templates=frozenset()) -> str:
+        """The article without the given parts."""
+        gone, (first, end) = bytearray(len(self.blocks)), self.body()
+        for part, f, e, _ in self.parts:
+            if part in templates and not (self.bodies and f <= first < end <= e):
+                gone[f:e] = b"\1" * (e - f)
+        blocks = [b for b, lost in zip(self.blocks, gone) if not lost]
+        place = max((p for p, _ in blocks), default=0)
+        return "\n".join(text for p, text in blocks if p == place)
+
+
 def main_text(html: str | None, templates=frozenset()) -> str:
     """The article of one page without the given parts."""
-    blocks = _Page(templates).read(html).blocks
-    place = max((p for p, _ in blocks), default=0)
-    return "\n".join(text for p, text in blocks if p == place)
+    return _Page().read(html).text(templates)
+
+
+_FOUND = pa.list_(pa.struct([("part", pa.int64()), ("article", pa.int64())]))
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+@F.arrow_udf(T.ArrayType(T.StructType().add("part", "long").add("article", "long")))
 def _parts(pages: pa.Array) -> pa.Array:
-    return pa.array([sorted(_Page().read(x.as_py()).parts) for x in pages], pa.list_(pa.int64()))
+    return pa.array([sorted(_Page().read(x.as_py()).candidates()) for x in pages], _FOUND)
 
 
 @F.arrow_udf(T.StringType())
@@ -177,24 +225,25 @@ def _host() -> Column:
     return F.xxhash64(F.coalesce(host, F.lit("")))
 
 
-def recurring_parts(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def recurring_parts(pages: DataFrame, min_articles: int = MIN_ARTICLES, min_share: float = MIN_SHARE) -> DataFrame:
     """``page_id, page_key, templates``: the hashes that each page is to lose."""
     parts = checkpointed(pages.select(F.col("page_id").cast("long").alias("page_id"),
                                       F.xxhash64("html").alias("page_key"), _host().alias("host"),
                                       _parts("html").alias("parts")))
     sizes = parts.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    each = parts.select("page_id", "page_key", "host", F.explode("parts").alias("part"))
-    often = (each.groupBy("host", "part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+    each = parts.select("page_id", "page_key", "host", F.inline("parts"))
+    often = (each.select("host", "part", "article").distinct()
+             .groupBy("host", "part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_articles)
              .join(sizes, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "part"))
     return (each.join(often, ["host", "part"]).groupBy("page_id", "page_key")
             .agg(F.collect_set("part").alias("templates")))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_articles: int = MIN_ARTICLES, min_share: float = MIN_SHARE) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``)."""
     left = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
                         F.xxhash64("html").alias("page_key"))
-    lost = recurring_parts(pages, min_pages, min_share)
+    lost = recurring_parts(pages, min_articles, min_share)
     return (join_same(left, lost, ["page_id", "page_key"])
             .select("page_id", "url", _main_text("html", "templates").alias("text")))
 

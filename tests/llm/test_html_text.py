@@ -36,5 +36,23 @@ def test_recurring_parts_of_a_host_go(spark):
     assert got == sorted(want)
 
 
+def texts(spark, bodies):
+    """The texts of one host's pages, in their order."""
+    rows = [(i, f"https://a.example/{i}", f"<body>{b}</body>") for i, b in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(pages).orderBy("page_id").collect()]
+
+
+def test_copies_of_an_article_count_once(spark):
+    marked = "<div><article><div>Same <b>story</b></div><table><tr><td>1</table></article></div>"
+    assert texts(spark, [f"<div>{i}</div>{marked}" for i in range(9)]) == ["Same story\n1"] * 9
+    assert texts(spark, ["<div><p>Same</p><p>story</p></div>"] * 9) == ["Same\nstory"] * 9
+    # Whole posts on list pages stay on their own pages, and boxes in and beside articles go.
+    post = "<div><article><div>A long post</div></article></div>"
+    box, card = "<div>Read more</div>", "<div><article><h3>Card</h3></article></div>"
+    lists = [f"{post}<article><p>Another, longer post {i}</p>{box}</article>{card}" for i in range(6)]
+    assert texts(spark, [post, *lists]) == ["A long post"] + [f"Another, longer post {i}" for i in range(6)]
+
+
 def test_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
