@@ -10,7 +10,7 @@ marked article are never counted: prose may be quoted.
 
 What a page itself marks as a menu, header, footer, side bar, notice, advert,
 form, script, style or reader comment goes in any case, also on hosts with few
-pages.  If a page marks its article, the text is that of the article,
+pages, unless it is a frame around the page's article or main part.  If a page marks its article, the text is that of the article,
 otherwise that of its main part or body.
 
 Blocks (paragraphs, headings, list items, ...) are joined in page order by one
@@ -40,8 +40,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd figcaption td th caption".split())
 _PARTS = frozenset("div section nav aside header footer form ul ol dl table figure menu dialog".split())
 _BLOCKS = _PROSE | _PARTS | frozenset("body article main tr hr fieldset address details summary".split())
-_NEVER = frozenset("head script style noscript template nav footer aside form button select textarea "
-                   "iframe object svg canvas menu dialog".split())
+_NEVER = frozenset("head script style noscript template button select textarea iframe object svg canvas".split())
+#: These go too, but may be a frame around the article, as elements with marks may.
+_ASIDE = frozenset("nav footer aside form menu dialog".split())
 #: Words of a class or id that mark what is not the article.
 _MARKS = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo sidebar menu nav navbar "
                    "navigation breadcrumb breadcrumbs header masthead footer comment comments cookie cookies "
@@ -52,14 +53,16 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 _TOKEN = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)"""
                     r"""((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>)""", re.S)
+#: Between the words of a name; "has-sidebar" and the like tell of a page's layout.
+_WORDS = re.compile(r"\b(?:has|with|no)[-_][a-z_-]+|[^a-z]+")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
 class _Element:
-    __slots__ = ("tag", "kept", "place", "first", "content")
+    __slots__ = ("tag", "kept", "place", "level", "first", "content")
 
-    def __init__(self, tag, kept, place, first):
-        self.tag, self.kept, self.place, self.first = tag, kept, place, first
+    def __init__(self, tag, kept, place, level, first):
+        self.tag, self.kept, self.place, self.level, self.first = tag, kept, place, level, first
         self.content = xxhash.xxh64(tag)
 
 
@@ -73,15 +76,16 @@ def _signed(value: int) -> int:
 
 
 class _Page:
-    """Collects ``blocks`` as (place, text); place: 2 in an article, 1 in the
-    main part, 0 elsewhere.  Elements are noted with the range of their blocks:
-    ``parts``, which may be a template, as (hash, first, end, whether
-    in an article), and ``bodies``, the outermost articles and main
-    parts, as (place, first, end)."""
+    """Collects ``blocks`` as (place, level, text).  place: 2 in an article, 1
+    in the main part, 0 elsewhere; level: the number of marked elements around
+    it, those inside an article left out.  Elements are noted with the range of
+    their blocks: ``marked`` as (first, end); ``parts``, which may be a template,
+    as (hash, first, end, whether in an article); and ``bodies``, the outermost
+    articles and main parts, as (place, level, first, end)."""
 
     def __init__(self):
-        self.parts, self.bodies, self.blocks, self.words = [], [], [], []
-        self.open = [_Element("", True, 0, 0)]
+        self.marked, self.parts, self.bodies, self.blocks, self.words = [], [], [], [], []
+        self.open = [_Element("", True, 0, 0, 0)]
 
     def flush(self):
         text = " ".join("".join(self.words).split())
@@ -90,7 +94,7 @@ class _Page:
             top = self.open[-1]
             top.content.update("\n" + text)
             if top.kept:
-                self.blocks.append((top.place, text))
+                self.blocks.append((top.place, top.level, text))
 
     def start(self, tag, attributes):
         if tag in _VOID:
@@ -105,20 +109,21 @@ class _Page:
                 self.close_to({"p"}, _PARTS | {"article", "main", "body"})
         if tag in _ENDS:
             self.close_to(_ENDS[tag], {"ul", "ol", "dl", "table", "select"})
-        if tag not in _BLOCKS and tag not in _NEVER:
+        if tag not in _BLOCKS and tag not in _NEVER and tag not in _ASIDE:
             return  # inline: its text belongs to the block around it
         above = self.open[-1]
         place = 2 if tag == "article" else max(above.place, 1) if tag == "main" else above.place
         marks = set()
         if attributes and tag not in ("body", "main"):
-            marks = {w for value in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
+            marks = {w for value in _NAMES.findall(attributes) for w in _WORDS.split(value.lower())}
         if place == 2:
             marks.discard("header")
-        gone = tag in _NEVER or not marks.isdisjoint(_MARKS) or tag == "header" and place < 2
-        self.open.append(_Element(tag, above.kept and not gone, place, len(self.blocks)))
+        aside = tag in _ASIDE or not marks.isdisjoint(_MARKS) or tag == "header" and place < 2
+        gone = tag in _NEVER or aside and above.place == 2
+        self.open.append(_Element(tag, above.kept and not gone, place, above.level + aside, len(self.blocks)))
 
     def end(self, tag):
-        if tag in _BLOCKS or tag in _NEVER:
+        if tag in _BLOCKS or tag in _NEVER or tag in _ASIDE:
             self.flush()
             self.close_to({tag}, set())
 
@@ -139,7 +144,9 @@ class _Page:
         if len(self.blocks) == element.first:
             return
         if element.place > above.place:
-            self.bodies.append((element.place, element.first, len(self.blocks)))
+            self.bodies.append((element.place, element.level, element.first, len(self.blocks)))
+        if element.level > above.level:
+            self.marked.append((element.first, len(self.blocks)))
         if element.tag in _PARTS or element.tag == "p" and element.place < 2:
             self.parts.append((_signed(content), element.first, len(self.blocks), element.place == 2))
 
@@ -168,39 +175,60 @@ class _Page:
         return self
 
 
-    def body(self) -> tuple[int, int]:
-        """The range of the page's article, else of its main part, else of all:
-        the longest, if there are several."""
-        size = lambda b: sum(len(text) for _, text in self.blocks[b[1]:b[2]])
-        return max(self.bodies, key=lambda b: (b[0], size(b)), default=(0, 0, len(self.blocks)))[1:]
+    def size(self, first: int, end: int) -> int:
+        return sum(len(text) for _, _, text in self.blocks[first:end])
+
+    def body(self) -> tuple[int, int] | None:
+        """The range of the page's article, else of its main part, if it marks
+        one: the longest of those with the fewest marked elements around them.
+        Where these are all marked, they may be reader comments or adverts
+        beside a text that is not marked as an article, if that is longer."""
+        for place in (2, 1):
+            found = [(level, -self.size(first, end), first, end) for p, level, first, end in self.bodies if p == place]
+            if found:
+                level, size, first, end = min(found)
+                beside = sum(len(text) for p, n, text in self.blocks if p < place and n < level and (p or not n))
+                if place == 1 or -size > beside:
+                    return first, end
+        return None
+
+    def left(self, templates=frozenset()) -> tuple[tuple[int, int] | None, bytearray]:
+        """The page's article or main part, and a 1 for each block that stays:
+        no marked element or template does, unless it holds the article."""
+        body, kept = self.body(), bytearray(b"\1" * len(self.blocks))
+        for first, end in self.marked + [(f, e) for part, f, e, _ in self.parts if part in templates]:
+            if not _holds(first, end, body):
+                kept[first:end] = bytes(end - first)
+        return body, kept
 
     def candidates(self) -> set[tuple[int, int]]:
         """Every part that may be a template, with the hash of the article that
         it is in, or else of the page's article."""
-        texts, (first, end) = [text for _, text in self.blocks], self.body()
-        own = _hash(texts[first:end])
-        articles = [(f, e, _hash(texts[f:e])) for place, f, e in self.bodies if place == 2]
+        body, kept = self.left()
+        text = lambda first, end: _hash(self.blocks[i][2] for i in range(first, end) if kept[i])
+        own = text(*body or (0, len(kept)))
+        articles = [(end, text(first, end)) for place, _, first, end in self.bodies if place == 2]
         found, at = set(), 0
-        for part, f, e, inside in self.parts:  # in the order of their ends, as the articles are
-            if inside:
-                while articles[at][1] < e:
-                    at += 1
-                found.add((part, articles[at][2]))
-            elif not self.bodies or not f <= first < end <= e:
-                found.add((part, own))
+        for part, first, end, inside in self.parts:  # in the order of their ends, as the articles are
+            if kept.find(1, first, end) < 0 or _holds(first, end, body) and not inside:
+                continue
+            while inside and articles[at][0] < end:
+                at += 1
+            found.add((part, articles[at][1] if inside else own))
         return found
 
     def text(self, templates=frozenset()) -> str:
         """The article without the given parts."""
-        gone, (first, end) = bytearray(len(self.blocks)), self.body()
-        for part, f, e, _ in self.parts:
-            if part in templates and not (self.bodies and f <= first < end <= e):
-                gone[f:e] = b"\1" * (e - f)
-        blocks = [b for b, lost in zip(self.blocks, gone) if not lost]
+        kept = self.left(templates)[1]
+        blocks = [(place, text) for (place, _, text), stays in zip(self.blocks, kept) if stays]
         place = max((p for p, _ in blocks), default=0)
         return "\n".join(text for p, text in blocks if p == place)
 
 
+def _holds(first: int, end: int, body: tuple[int, int] | None) -> bool:
+    return body is not None and first <= body[0] and body[1] <= end
+
+
 def main_text(html: str | None, templates=frozenset()) -> str:
     """The article of one page without the given parts."""
     return _Page().read(html).text(templates)

@@ -21,6 +21,17 @@ def test_odd_pages():
     assert main_text("<p>" * 3000 + "deep" + "<div>" * 3000 + "er") == "deep\ner"
 
 
+def test_frames_with_marks_keep_the_article():
+    aside, comments = '<div class="sidebar">Menu</div>', "<section id=comments><article>me too</article></section>"
+    article = "<article><p>The story</p><p class=ad>Buy</p></article>"
+    for frame in ('<div class="layout has-sidebar">', "<div id=banner-page><div class=share>", "<form>", "<aside>"):
+        assert main_text(f"<header>Site</header>{frame}{aside}{article}{comments}") == "The story"
+        assert main_text(f"{frame}{aside}<main><p>The story</p>{comments}</main></div>") == "The story"
+    assert main_text('<article class="post related">The story</article>') == "The story"
+    assert main_text(f"<div>A whole story</div>{aside}{comments}") == "A whole story"
+    assert main_text(f'<div class="has-sidebar"><p>The story</p>{aside}</div>') == "The story"
+
+
 def test_recurring_parts_of_a_host_go(spark):
     def page(i, host, body):
         return (i, f"https://{host}/p{i}", f"<body><div>Welcome to the site</div>{body}</body>", 1)
