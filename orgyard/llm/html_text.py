@@ -32,9 +32,8 @@ from pyspark.sql import types as T
 
 from orgyard.llm.common import checkpointed, join_same, read
 
-#: A part is a template if it recurs with so many distinct articles, and on this share of its host's pages.
+#: A part is a template if it recurs with so many distinct articles of its host, however large that is.
 MIN_ARTICLES = 5
-MIN_SHARE = 0.1
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd figcaption td th caption".split())
@@ -253,25 +252,24 @@ def _host() -> Column:
     return F.xxhash64(F.coalesce(host, F.lit("")))
 
 
-def recurring_parts(pages: DataFrame, min_articles: int = MIN_ARTICLES, min_share: float = MIN_SHARE) -> DataFrame:
+def recurring_parts(pages: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
     """``page_id, page_key, templates``: the hashes that each page is to lose."""
     parts = checkpointed(pages.select(F.col("page_id").cast("long").alias("page_id"),
                                       F.xxhash64("html").alias("page_key"), _host().alias("host"),
                                       _parts("html").alias("parts")))
-    sizes = parts.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     each = parts.select("page_id", "page_key", "host", F.inline("parts"))
     often = (each.select("host", "part", "article").distinct()
              .groupBy("host", "part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_articles)
-             .join(sizes, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "part"))
+             .select("host", "part"))
     return (each.join(often, ["host", "part"]).groupBy("page_id", "page_key")
             .agg(F.collect_set("part").alias("templates")))
 
 
-def extract_main_text(pages: DataFrame, min_articles: int = MIN_ARTICLES, min_share: float = MIN_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``)."""
     left = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
                         F.xxhash64("html").alias("page_key"))
-    lost = recurring_parts(pages, min_articles, min_share)
+    lost = recurring_parts(pages, min_articles)
     return (join_same(left, lost, ["page_id", "page_key"])
             .select("page_id", "url", _main_text("html", "templates").alias("text")))
 

@@ -65,5 +65,12 @@ def test_copies_of_an_article_count_once(spark):
     assert texts(spark, [post, *lists]) == ["A long post"] + [f"Another, longer post {i}" for i in range(6)]
 
 
+def test_boxes_go_on_large_hosts_too(spark):
+    box = "<div>Read our letter</div>"
+    pages = [f"<article><p>Text {i}</p>{box * (i < 6)}</article>" for i in range(100)]
+    pages += [f"{box * (i < 106)}<p>Text {i}</p>" for i in range(100, 200)]
+    assert texts(spark, pages) == [f"Text {i}" for i in range(200)]
+
+
 def test_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
