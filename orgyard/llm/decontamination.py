@@ -3,7 +3,8 @@
 Texts are reduced to templates: words are lower-cased, and each number, name
 (a capitalised word inside a sentence) and unit after a number becomes a typed
 placeholder.  Every ``width`` consecutive words of a template are hashed and
-joined with those of the benchmark items.  Where a document and an item meet,
+joined with those of the benchmark items; so are the plain lower-cased words, as
+a text in lower case shows no names.  Where a document and an item meet,
 they are laid side by side, and their placeholders must be consistent: a value
 that the item repeats is the same value everywhere in the document too.  An
 item is contained if consistent places hold ``coverage`` of its windows.
@@ -15,9 +16,10 @@ beyond that the join is an ordinary shuffle.  Only matches go on, as one row
 for each document, item and distance between the two.
 
 Defined results: null and short texts contain nothing; rows that repeat a
-``doc_id`` are looked at one by one; windows with under half of their words
-literal are left out, as they fit anything; an item with no other window is too
-short to tell from chance and is never found; repeated items are found each.
+``doc_id`` are looked at one by one; templates of windows with under half of
+their words literal are left out, as they fit anything; an item with no other
+window, or with under ``width`` words, is found where all its words stand in a
+row, however few they are; repeated items are found each.
 """
 
 from __future__ import annotations
@@ -58,24 +60,58 @@ def _kind(words: Column, word: Column, i: Column) -> Column:
             .when(word.isin(UNITS) & after_number, "<unit>"))
 
 
-def _windows(text: Column, width: int) -> Column:
-    """The hash of every window of a template; null for those of few words."""
+def _plain(word: Column) -> Column:
+    """A word without the mark of a name."""
+    return F.when(word < "\u0002", F.substring(word, 2, 1 << 30)).otherwise(word)
+
+
+def _windows(text: Column, width: int, short: tuple[int, ...] = ()) -> Column:
+    """For each place in a text an array of hashes: of the template's window,
+    null if few of its words are literal; of the plain words, null if that is the
+    same; and of as many plain words as each of ``short`` says."""
     template = lambda words: F.transform(words, lambda w, i: F.struct(
-        F.xxhash64(F.coalesce(_kind(words, w, i), w)).alias("hash"), _kind(words, w, i).isNull().alias("literal")))
+        F.xxhash64(F.coalesce(_kind(words, w, i), w)).alias("hash"), _kind(words, w, i).isNull().alias("literal"),
+        F.xxhash64(_plain(w)).alias("plain")))
+    least = min(width, *short) if short else width
+
+    def hashes(w: Column) -> Column:
+        full = F.size(w) == width
+        return _let(F.size(F.filter(w, lambda c: c["literal"])), lambda n: F.array(
+            F.when(full & (2 * n >= width), F.xxhash64(w["hash"])), F.when(full & (n < width), F.xxhash64(w["plain"])),
+            *[F.when(F.size(w) >= m, F.xxhash64(F.slice(w["plain"], 1, m))) for m in short]))
 
     def windows(cells: Column) -> Column:
-        at = F.when(F.size(cells) >= width, F.sequence(F.lit(1), F.size(cells) - (width - 1)))
-        return F.transform(at, lambda i: _let(F.slice(cells, i, width), lambda w: F.when(
-            2 * F.size(F.filter(w, lambda c: c["literal"])) >= width, F.xxhash64(w["hash"]))))
+        at = F.when(F.size(cells) >= least, F.sequence(F.lit(1), F.size(cells) - (least - 1)))
+        return F.transform(at, lambda i: _let(F.slice(cells, i, width), hashes))
     return _let(_let(_words(text), template), windows)
 
 
+def _wanted(items: DataFrame, width: int) -> DataFrame:
+    """``item_id, item_key, item_at, length, cell, window, whole``: the hashes to
+    look for.  Those with the same ``cell`` stand for the same window; a
+    ``whole`` item has one only, of its first words."""
+    read = items.select("item_id", "item_key", _words(F.col("item")).alias("words"),
+                        _windows(F.col("item"), width).alias("windows"))
+    some = F.coalesce(F.exists("windows", lambda w: w[0].isNotNull()), F.lit(False))
+    parts = (read.where(some).select("item_id", "item_key", F.posexplode("windows").alias("item_at", "both"))
+             .where(F.col("both")[0].isNotNull())
+             .select("item_id", "item_key", "item_at", F.lit(width).alias("length"), F.col("both")[0].alias("cell"),
+                     F.explode("both").alias("window"), F.lit(False).alias("whole")).where("window is not null"))
+    first = F.xxhash64(F.transform(F.slice("words", 1, width), lambda w: F.xxhash64(_plain(w))))
+    whole = read.where(~some & (F.size("words") > 0)).select(
+        "item_id", "item_key", F.lit(0).alias("item_at"), F.least(F.size("words"), F.lit(width)).alias("length"),
+        first.alias("cell"), first.alias("window"), F.lit(True).alias("whole"))
+    return parts.union(whole).distinct()
+
+
 def _slots(left: Column, right: Column, shift: Column, low: Column, high: Column) -> Column:
-    """Distinct pairs of an item's and a document's values for the same slot."""
+    """Distinct pairs of an item's and a document's values for the same slot;
+    ``alike`` if both are of one kind, not a name and a word in lower case."""
     pairs = F.transform(F.sequence(low, high), lambda i: _let(
         F.struct(F.get(left, i).alias("item"), F.get(right, i + shift).alias("doc")),
-        lambda p: F.when(_kind(left, p["item"], i).eqNullSafe(_kind(right, p["doc"], i + shift))
-                         & _kind(left, p["item"], i).isNotNull(), p)))
+        lambda p: F.when(_kind(left, p["item"], i).isNotNull(), F.struct(
+            _plain(p["item"]).alias("item"), _plain(p["doc"]).alias("doc"),
+            _kind(left, p["item"], i).eqNullSafe(_kind(right, p["doc"], i + shift)).alias("alike")))))
     return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
 
 
@@ -85,15 +121,16 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = WIDTH, coverage
     found, and whether all its numbers, names and units are unchanged."""
     key = F.xxhash64("text").alias("text_key")
     items = items.select("item_id", key.alias("item_key"), F.col("text").alias("item"))
-    wanted = checkpointed(items.select("item_id", "item_key", F.posexplode(_windows(F.col("item"), width))
-                                       .alias("item_at", "window")).where("window is not null").distinct())
-    totals = wanted.groupBy("item_id", "item_key").agg(F.countDistinct("window").alias("total"))
+    wanted = checkpointed(_wanted(items, width))
+    totals = wanted.groupBy("item_id", "item_key", "whole").agg(F.countDistinct("cell").alias("total"))
+    short = tuple(sorted(r.length for r in wanted.where(F.col("length") < width).select("length").distinct().collect()))
     small = wanted.count() <= BROADCAST_WINDOWS
-    found = (docs.select("doc_id", key, F.posexplode(_windows(F.col("text"), width)).alias("at", "window"))
-             .join(F.broadcast(wanted) if small else wanted, "window")
+    found = (docs.select("doc_id", key, F.posexplode(_windows(F.col("text"), width, short)).alias("at", "hashes"))
+             .select("doc_id", "text_key", "at", F.explode("hashes").alias("window"))
+             .join(F.broadcast(wanted.drop("whole")) if small else wanted.drop("whole"), "window")
              .groupBy("doc_id", "text_key", "item_id", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
-             .agg(F.collect_set("window").alias("windows"), F.min("item_at").alias("low"),
-                  (F.max("item_at") + (width - 1)).alias("high")))
+             .agg(F.collect_set("cell").alias("windows"), F.min("item_at").alias("low"),
+                  (F.max(F.col("item_at") + F.col("length")) - 1).alias("high")))
     # Only documents with a match that is long enough are read again.
     met = (found.groupBy("doc_id", "text_key", "item_id", "item_key")
            .agg(F.collect_list(F.struct("shift", "windows", "low", "high")).alias("places"))
@@ -108,10 +145,14 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = WIDTH, coverage
     sides = (met.join(texts, met["doc_id"].eqNullSafe(texts["id"]) & (met["text_key"] == texts["k"]))
              .join(items.dropDuplicates(["item_id", "item_key"])
                    .select("item_id", "item_key", _words(F.col("item")).alias("item_words")), ["item_id", "item_key"]))
-    places = F.transform("places", lambda p: F.struct(p["windows"].alias("windows"), _slots(
+    places = F.transform("places", lambda p: F.struct(p["windows"].alias("windows"), p["shift"].alias("shift"), _slots(
         F.col("item_words"), F.col("doc_words"), p["shift"], p["low"], p["high"]).alias("slots")))
-    consistent = F.filter("sides", lambda p: F.size(F.array_distinct(p["slots"]["item"])) == F.size(p["slots"]))
-    unchanged = F.exists("good", lambda p: F.forall(p["slots"], lambda s: s["item"] == s["doc"]))
+    in_full = lambda p: F.transform("item_words", _plain) == F.transform(
+        F.slice("doc_words", F.greatest(p["shift"] + 1, F.lit(1)), F.size("item_words")), _plain)
+    alike = lambda p: F.filter(p["slots"], lambda s: s["alike"])
+    consistent = F.filter("sides", lambda p: F.when(F.col("whole"), in_full(p)).otherwise(
+        F.size(F.array_distinct(alike(p)["item"])) == F.size(alike(p))))
+    unchanged = F.exists("good", lambda p: F.forall(p["slots"], lambda s: s["item"].eqNullSafe(s["doc"])))
     return (sides.withColumn("sides", places).withColumn("good", consistent)
             .withColumn("covered", F.size(F.array_distinct(F.flatten("good.windows"))) / F.col("total"))
             .where(F.col("covered") >= coverage)

@@ -42,6 +42,20 @@ def test_large_benchmarks_are_not_broadcast(spark, monkeypatch):
     assert contaminated(documents(spark), items(spark)).count() == 5
 
 
+def test_short_items_and_lower_case(spark):
+    named = ("Then Anna Berg met Boris Lang near Ulm while old Carla Roth and young Emil Voss sat with Doris Kern in Bonn "
+             "until they all went home by the last train")
+    numbers = "Add 12 and 13 and 14 15 16 17 18 19 20 21 22 23"
+    bench = [(1, "What is the capital of Peru?"), (2, numbers[4:]), (3, named), (4, "?"), (5, "Solve 7 x")]
+    docs = [(1, "so: what is the Capital of Peru"), (2, f"x {numbers} y"), (3, f"and {named.lower()} too"),
+            (4, numbers.replace("23", "24")), (5, "what is the capital of Chile"), (6, "solve 7 x"), (7, "x solve 7"),
+            (8, f"so {named.lower().replace('doris', 'dora')}")]
+    got = contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(bench, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.same_values) for r in got} == {
+        (1, 1, True), (2, 2, True), (3, 3, True), (6, 5, True), (8, 3, False)}
+
+
 def test_no_rows(spark):
     assert contaminated(documents(spark).limit(0), items(spark)).count() == 0
     assert contaminated(documents(spark), items(spark).limit(0)).count() == 0
