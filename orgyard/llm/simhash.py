@@ -156,8 +156,9 @@ def fingerprint_links(fps: DataFrame, radius: int = RADIUS, tile: int = TILE) ->
             .mapInArrow(_compare(radius), "u long, v long"))
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -> DataFrame:
-    """``doc_id, text_key, fp, component_id`` per document."""
+def _groups(docs: DataFrame, words: int, radius: int) -> DataFrame:
+    """``doc_id, text_key, fp, component_id, root`` per document; two groups may
+    share a ``component_id`` if rows repeat it, but never a ``root``."""
     marked = checkpointed(with_fingerprint(docs.select("doc_id", "text"), words)
                           .select(F.col("row.doc_id").cast("long").alias("doc_id"),
                                   F.xxhash64("row.text").alias("text_key"), "fp"))
@@ -166,17 +167,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, radius: int = RAD
     linked = (least.join(roots, least["fp"] == roots["node"], "left")
               .select("fp", "least", F.coalesce("root", "fp").alias("root")))
     ids = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    members = linked.join(ids, "root").select("fp", "component_id")
-    return marked.join(members, "fp").select("doc_id", "text_key", "fp", "component_id")
+    members = linked.join(ids, "root").select("fp", "component_id", "root")
+    return marked.join(members, "fp").select("doc_id", "text_key", "fp", "component_id", "root")
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -> DataFrame:
+    """``doc_id, text_key, fp, component_id`` per document."""
+    return _groups(docs, words, radius).drop("root")
 
 
 def one_of_each_group(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of the smallest
     ``doc_id``, then of the least text hash."""
     key = F.xxhash64("doc_id", "text_key").alias("key")
-    # Where no member of a group has a doc_id, each fingerprint keeps one row.
-    group = F.coalesce("component_id", "fp"), F.col("component_id").isNull()
-    kept = (near_duplicate_groups(docs, words, radius).groupBy(*group)
+    kept = (_groups(docs, words, radius).groupBy("root")
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("m"))
             .select("m.doc_id", "m.text_key").select(key, F.col("doc_id").alias("kept_id")))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import xxhash
 
-from orgyard.llm.simhash import fingerprint, fingerprint_links, near_duplicate_groups, tile_links
+from orgyard.llm.simhash import fingerprint, fingerprint_links, near_duplicate_groups, one_of_each_group, tile_links
 
 
 def plain_fingerprint(text):
@@ -72,5 +72,11 @@ def test_links_of_a_dense_tile_stay_few():
     assert len(tile_links(fps, fps, 8)) < 512
 
 
+def test_groups_that_share_an_id_keep_a_row_each(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(80)) for w in ("left", "right"))
+    docs = spark.createDataFrame([(1, one), (1, other), (2, one), (3, other)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in one_of_each_group(docs).collect()) == [(1, one), (1, other)]
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
