@@ -79,7 +79,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
               .select("tree_id", F.col("place").alias("leaf"), F.col("score").alias("total"), F.col("place").alias("at"),
                       F.count(F.lit(1)).over(tree).alias("leaves")))
     ranked = leaves
-    if circles or not leaves.where(F.col("leaves") > branches).isEmpty():
+    if circles or not leaves.where("leaves > 1").isEmpty():
         for jump in reversed(jumps):  # every distance is one sum of powers of two
             ranked = (ranked.join(jump.withColumnRenamed("place", "at"), ["tree_id", "at"], "left")
                       .select("tree_id", "leaf", (F.col("total") + F.coalesce("gain", F.lit(0.0))).alias("total"),

@@ -54,5 +54,12 @@ def test_odd_trees(spark):
                    (3, 1): ([("user", "q"), ("assistant", "long " * 50_000)], "long " * 50_000)}
 
 
+def test_branches_are_ranked_by_their_sums(spark):
+    # Made up for this test: the leaf with the lower score ends the better branch.
+    rows = [(1, 1, None, 0.0, "user", "a"), (1, 2, 1, 9.0, "assistant", "b"), (1, 3, 2, 1.0, "user", "c"),
+            (1, 4, 1, 2.0, "assistant", "d")]
+    assert read_back(spark, rows, 2) == expected(rows, 2)
+
+
 def test_no_rows(spark):
     assert format_trees(spark.createDataFrame([], SCHEMA)).count() == 0
