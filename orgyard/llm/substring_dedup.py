@@ -4,7 +4,9 @@ A word goes if some ``window`` consecutive words around it also stand, word by
 word, in a document with a smaller ``doc_id``.  Words are runs without ASCII
 white space.
 
-The method is relative Lempel-Ziv parsing with content-defined phrases:
+Texts are cut into content-defined blocks, and equal blocks are joined on their
+hashes.  This stands in for relative Lempel-Ziv parsing, whose greedy matches need
+the reference text at hand; here no match is extended word by word:
 
 1. **Reference.**  Every text is cut into overlapping blocks.  Where a block
    begins and ends depends on the words there alone (on which of the short word
