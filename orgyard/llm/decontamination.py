@@ -49,7 +49,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _words(text: Column) -> Column:
     """A text's words in lower case, names marked."""
-    marked = F.regexp_replace(text, r"(?<=[^\s.!?:]\s)(?=\p{Lu}\p{Ll})", _NAME)
+    marked = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[^\s.!?:]\s)", _NAME)
     return F.filter(F.split(F.lower(marked), r"(?:[^\p{L}\p{N}" + _NAME + r".,]|[.,](?!\p{N}))+"), lambda w: w != "")
 
 
@@ -57,7 +57,7 @@ def _kind(words: Column, word: Column, i: Column) -> Column:
     """The placeholder for a word, or null for one that stays."""
     after_number = (i > 0) & F.element_at(words, F.greatest(i, F.lit(1))).between("0", ":")
     return (F.when(word < "\u0002", "<name>").when(word.between("0", ":"), "<number>")
-            .when(word.isin(UNITS) & after_number, "<unit>"))
+            .when(after_number & word.isin(UNITS), "<unit>"))
 
 
 def _plain(word: Column) -> Column:
@@ -65,39 +65,46 @@ def _plain(word: Column) -> Column:
     return F.when(word < "\u0002", F.substring(word, 2, 1 << 30)).otherwise(word)
 
 
+def _plain_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(_plain(w)))
+
+
+def _runs(hashes: Column, length: int) -> Column:
+    """A hash for each ``length`` neighbours, made of the hashes of its halves."""
+    if length == 1:
+        return hashes
+
+    def joined(left: Column, right: Column, shift: int) -> Column:
+        both = F.greatest(F.size(right) - shift, F.lit(0))
+        return F.zip_with(F.slice(left, 1, both), F.slice(right, shift + 1, both), lambda a, b: F.xxhash64(a, b))
+    even = _let(_runs(hashes, length // 2), lambda half: joined(half, half, length // 2))
+    return joined(even, hashes, length - 1) if length % 2 else even
+
+
 def _windows(text: Column, width: int, short: tuple[int, ...] = ()) -> Column:
-    """For each place in a text an array of hashes: of the template's window,
-    null if few of its words are literal; of the plain words, null if that is the
-    same; and of as many plain words as each of ``short`` says."""
-    template = lambda words: F.transform(words, lambda w, i: F.struct(
-        F.xxhash64(F.coalesce(_kind(words, w, i), w)).alias("hash"), _kind(words, w, i).isNull().alias("literal"),
-        F.xxhash64(_plain(w)).alias("plain")))
-    least = min(width, *short) if short else width
-
-    def hashes(w: Column) -> Column:
-        full = F.size(w) == width
-        return _let(F.size(F.filter(w, lambda c: c["literal"])), lambda n: F.array(
-            F.when(full & (2 * n >= width), F.xxhash64(w["hash"])), F.when(full & (n < width), F.xxhash64(w["plain"])),
-            *[F.when(F.size(w) >= m, F.xxhash64(F.slice(w["plain"], 1, m))) for m in short]))
-
-    def windows(cells: Column) -> Column:
-        at = F.when(F.size(cells) >= least, F.sequence(F.lit(1), F.size(cells) - (least - 1)))
-        return F.transform(at, lambda i: _let(F.slice(cells, i, width), hashes))
-    return _let(_let(_words(text), template), windows)
+    """Arrays of hashes by place in a text: of the template's windows, of the
+    plain words' windows, and of as many plain words as each of ``short`` says."""
+    template = lambda words: F.transform(words, lambda w, i: F.xxhash64(F.coalesce(_kind(words, w, i), w)))
+    return _let(_words(text), lambda words: _let(_plain_hashes(words), lambda plain: F.array(
+        _let(template(words), lambda t: _runs(t, width)), _runs(plain, width), *[_runs(plain, m) for m in short])))
 
 
 def _wanted(items: DataFrame, width: int) -> DataFrame:
     """``item_id, item_key, item_at, length, cell, window, whole``: the hashes to
     look for.  Those with the same ``cell`` stand for the same window; a
     ``whole`` item has one only, of its first words."""
-    read = items.select("item_id", "item_key", _words(F.col("item")).alias("words"),
-                        _windows(F.col("item"), width).alias("windows"))
-    some = F.coalesce(F.exists("windows", lambda w: w[0].isNotNull()), F.lit(False))
+    literal = lambda i: F.size(F.filter(F.slice("literal", i + 1, width), lambda w: w))
+    windows = F.transform(F.arrays_zip(F.col("hashes")[0].alias("cell"), F.col("hashes")[1].alias("plain")), lambda w, i: F.when(
+        2 * literal(i) >= width, w))
+    read = (items.select("item_id", "item_key", _words(F.col("item")).alias("words"), _windows(F.col("item"), width).alias("hashes"))
+            .withColumn("literal", F.transform("words", lambda w, i: _kind(F.col("words"), w, i).isNull())).withColumn("windows", windows))
+    some = F.coalesce(F.exists("windows", lambda w: w.isNotNull()), F.lit(False))
     parts = (read.where(some).select("item_id", "item_key", F.posexplode("windows").alias("item_at", "both"))
-             .where(F.col("both")[0].isNotNull())
-             .select("item_id", "item_key", "item_at", F.lit(width).alias("length"), F.col("both")[0].alias("cell"),
-                     F.explode("both").alias("window"), F.lit(False).alias("whole")).where("window is not null"))
-    first = F.xxhash64(F.transform(F.slice("words", 1, width), lambda w: F.xxhash64(_plain(w))))
+             .where("both is not null")
+             .select("item_id", "item_key", "item_at", F.lit(width).alias("length"), "both.cell",
+                     F.explode(F.array("both.cell", "both.plain")).alias("window"), F.lit(False).alias("whole")))
+    plain = _plain_hashes(F.col("words"))
+    first = F.coalesce(*[F.get(_runs(plain, m), F.lit(0)) for m in range(width, 0, -1)])
     whole = read.where(~some & (F.size("words") > 0)).select(
         "item_id", "item_key", F.lit(0).alias("item_at"), F.least(F.size("words"), F.lit(width)).alias("length"),
         first.alias("cell"), first.alias("window"), F.lit(True).alias("whole"))
@@ -125,8 +132,8 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = WIDTH, coverage
     totals = wanted.groupBy("item_id", "item_key", "whole").agg(F.countDistinct("cell").alias("total"))
     short = tuple(sorted(r.length for r in wanted.where(F.col("length") < width).select("length").distinct().collect()))
     small = wanted.count() <= BROADCAST_WINDOWS
-    found = (docs.select("doc_id", key, F.posexplode(_windows(F.col("text"), width, short)).alias("at", "hashes"))
-             .select("doc_id", "text_key", "at", F.explode("hashes").alias("window"))
+    found = (docs.select("doc_id", key, F.explode(_windows(F.col("text"), width, short)).alias("hashes"))
+             .select("doc_id", "text_key", F.posexplode("hashes").alias("at", "window"))
              .join(F.broadcast(wanted.drop("whole")) if small else wanted.drop("whole"), "window")
              .groupBy("doc_id", "text_key", "item_id", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
              .agg(F.collect_set("cell").alias("windows"), F.min("item_at").alias("low"),
