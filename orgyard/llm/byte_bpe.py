@@ -113,31 +113,36 @@ def _requests(size: int, buckets: int, pattern: str):
     return requests
 
 
-def _answers(ranks: dict, pattern: str, most: int = 2_000_000):
+def _answers(ranks: dict, pattern: str, most: int = 16 << 20):
+    """Encodes requested words, with ``most`` bytes of known ones kept at hand."""
     def answers(batches):
         encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         known: dict[bytes, bytes] = {}
+        held = 0
         for batch in batches:
             ids = []
             for packed in batch.column("words"):
-                words = _unpack(packed.as_py())
-                for word in words:
+                found = []
+                for word in _unpack(packed.as_py()):
                     if word not in known:
-                        if len(known) >= most:  # bounds memory; a word may be encoded again
+                        if held >= most:  # a word may then be encoded again
                             known.clear()
+                            held = 0
                         known[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
-                ids.append(_pack([known[word] if word in known else
-                                  np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
-                                  for word in words]))
+                        held += len(word) + len(known[word])
+                    found.append(known[word])
+                ids.append(_pack(found))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("block"), batch.column("words"), pa.array(ids, pa.binary())],
                 ["block", "words", "ids"])
     return answers
 
 
-def _assemble(ranks: dict, pattern: str):
-    """Ids of a block's texts from the answers to its words."""
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
+def _assemble(ranks: dict, pattern: str, with_text: bool):
+    """Ids of a block's texts from the answers to its words, and the texts that
+    the ids stand for, if wanted."""
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.binary())][:2 + with_text])
+    tokens = _token_table(ranks) if with_text else []
 
     def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
         code: dict[str, int] = {}
@@ -167,13 +172,17 @@ def _assemble(ranks: dict, pattern: str):
         offsets = np.cumsum([0, *map(len, found)])
         ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                        pa.array(np.concatenate(found) if found else [], pa.int32()))
-        return pa.Table.from_arrays([pa.array(docs, pa.int64()), ids], schema=schema)
+        columns = [pa.array(docs, pa.int64()), ids]
+        if with_text:
+            columns.append(pa.array((b"".join(map(tokens.__getitem__, x.tolist())) for x in found), pa.binary()))
+        return pa.Table.from_arrays(columns, schema=schema)
     return assemble
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN,
-           block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs`` (``doc_id``, ``text``)."""
+           block_bytes: int = BLOCK_BYTES, with_text: bool = False) -> DataFrame:
+    """``doc_id, ids`` for every row of ``docs`` (``doc_id``, ``text``), and with
+    ``with_text`` also ``decoded``, the bytes that the ids stand for."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
@@ -183,14 +192,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN,
                .repartition(buckets, "bucket").select("block", "words")
                .mapInArrow(_answers(ranks, pattern), "block binary, words binary, ids binary"))
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _assemble(ranks, pattern), "doc_id long, ids array<int>")
+        _assemble(ranks, pattern, with_text), "doc_id long, ids array<int>" + ", decoded binary" * with_text)
 
 
-def decoded(ids: str, ranks: dict[bytes, int]) -> Column:
-    """The bytes that an array of token ids stands for."""
+def _token_table(ranks: dict[bytes, int]) -> list[bytes]:
+    """Each id's bytes, by id."""
     table = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         table[rank] = token
+    return table
+
+
+def decoded(ids: str, ranks: dict[bytes, int]) -> Column:
+    """The bytes that an array of token ids stands for."""
+    table = _token_table(ranks)
 
     @F.arrow_udf(T.BinaryType())
     def decode(column: pa.Array) -> pa.Array:
