@@ -46,8 +46,8 @@ def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, ids, text``: token ids, and the text decoded from them."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY))
-    return byte_bpe.encode(docs, ranks).select(
-        "doc_id", "ids", byte_bpe.decoded("ids", ranks).cast("string").alias("text"))
+    return byte_bpe.encode(docs, ranks, with_text=True).select(
+        "doc_id", "ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [
