@@ -96,8 +96,11 @@ def _wanted(items: DataFrame, width: int) -> DataFrame:
     literal = lambda i: F.size(F.filter(F.slice("literal", i + 1, width), lambda w: w))
     windows = F.transform(F.arrays_zip(F.col("hashes")[0].alias("cell"), F.col("hashes")[1].alias("plain")), lambda w, i: F.when(
         2 * literal(i) >= width, w))
-    read = (items.select("item_id", "item_key", _words(F.col("item")).alias("words"), _windows(F.col("item"), width).alias("hashes"))
-            .withColumn("literal", F.transform("words", lambda w, i: _kind(F.col("words"), w, i).isNull())).withColumn("windows", windows))
+    # Stored first, as the steps below look at every word many times.
+    read = checkpointed(items.select("item_id", "item_key", _words(F.col("item")).alias("words"),
+                                     _windows(F.col("item"), width).alias("hashes")))
+    read = checkpointed(read.withColumn("literal", F.transform("words", lambda w, i: _kind(F.col("words"), w, i).isNull())))
+    read = read.withColumn("windows", windows)
     some = F.coalesce(F.exists("windows", lambda w: w.isNotNull()), F.lit(False))
     parts = (read.where(some).select("item_id", "item_key", F.posexplode("windows").alias("item_at", "both"))
              .where("both is not null")
