@@ -6,7 +6,9 @@ Results are written as tab-separated text to a new folder (the run fails if
 it exists); report jobs (a single ``line`` column) are written as plain text
 lines.  ``related_threads_staged`` stores its three stages under ``--out``;
 ``<job>_from_landed`` runs a job from landed files and also writes the
-quarantine and reject counts.  ``landed_ingest`` writes the typed tables, quarantine and reject counts (from
+quarantine and reject counts.  ``workforce_reports`` writes all workforce reports in
+their text layouts, each to its own folder under ``--out``, and
+``workforce_reports_from_landed`` does so from landed files.  ``landed_ingest`` writes the typed tables, quarantine and reject counts (from
 the ``landed_lines`` table, or from raw files with ``--landed-text``), and
 with ``--strict`` fails on any rejected line before writing.
 """
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import argparse
 
-from orgyard.plans import hierarchy, landed, threads, workforce
+from orgyard.plans import hierarchy, landed, recommendations, reports, threads, workforce
 from orgyard.session import build_session
 from orgyard.sources.sinks import write_lines, write_tsv
 from orgyard.sources.tables import read_landed_lines, read_posts
@@ -25,7 +27,7 @@ from orgyard.streaming import jobs as streaming
 # Written in order, without the position column.
 RANKINGS = ("income_ranking", "income_ranking_by_name", "top_salaries", "related_threads")
 
-MODULES = (workforce, hierarchy, threads, landed, streaming)
+MODULES = (workforce, hierarchy, threads, recommendations, landed, streaming)
 
 
 def find_job(name: str):
@@ -58,9 +60,15 @@ def main(argv=None) -> None:
                  else read_landed_lines(spark, args.tables))
         landed.run_landed_ingest(lines, args.out, strict=args.strict)
         return
+    if args.job == "workforce_reports":
+        reports.write_reports_of_tables(spark, args.tables, args.out)
+        return
     if args.job.endswith("_from_landed"):
         lines = (read_text_lines(spark, args.landed_text) if args.landed_text
                  else read_landed_lines(spark, args.tables))
+        if args.job == "workforce_reports_from_landed":
+            reports.run_reports_from_landed(lines, args.out, strict=args.strict)
+            return
         landed.run_from_landed(lines, args.out, args.job.removesuffix("_from_landed"),
                                seed=args.seed, strict=args.strict)
         return
