@@ -54,14 +54,24 @@ _TOKEN = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)""
                     r"""((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>)""", re.S)
 #: Between the words of a name; "has-sidebar" and the like tell of a page's layout.
 _WORDS = re.compile(r"\b(?:has|with|no)[-_][a-z_-]+|[^a-z]+")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+
+
+def _marks(tag: str, attributes: str) -> set[str]:
+    """The words of an element's names.  Those of prose are its whole class names
+    only: headings are named after their subject, such as "related-work"."""
+    names = _NAMES.findall(attributes)
+    if tag in _PROSE:
+        return {w for kind, value in names if kind.lower() != "id" for w in value.lower().strip("\"'").split()}
+    return {w for _, value in names for w in _WORDS.split(value.lower())}
 
 
 class _Element:
-    __slots__ = ("tag", "kept", "place", "level", "first", "content")
+    __slots__ = ("tag", "kept", "place", "level", "first", "around", "content")
 
-    def __init__(self, tag, kept, place, level, first):
+    def __init__(self, tag, kept, place, level, first, around=None):
         self.tag, self.kept, self.place, self.level, self.first = tag, kept, place, level, first
+        self.around = around  # words of the block that it interrupts
         self.content = xxhash.xxh64(tag)
 
 
@@ -105,25 +115,27 @@ class _Page:
         if tag in _BLOCKS:
             self.flush()
             if any(x.tag == "p" for x in self.open[-8:]):
-                self.close_to({"p"}, _PARTS | {"article", "main", "body"})
+                self.close_to({"p"}, _PARTS | _NEVER | {"article", "main", "body"})
         if tag in _ENDS:
             self.close_to(_ENDS[tag], {"ul", "ol", "dl", "table", "select"})
         if tag not in _BLOCKS and tag not in _NEVER and tag not in _ASIDE:
             return  # inline: its text belongs to the block around it
         above = self.open[-1]
         place = 2 if tag == "article" else max(above.place, 1) if tag == "main" else above.place
-        marks = set()
-        if attributes and tag not in ("body", "main"):
-            marks = {w for value in _NAMES.findall(attributes) for w in _WORDS.split(value.lower())}
+        marks = _marks(tag, attributes) if attributes and tag not in ("body", "main") else set()
         if place == 2:
             marks.discard("header")
         aside = tag in _ASIDE or not marks.isdisjoint(_MARKS) or tag == "header" and place < 2
         gone = tag in _NEVER or aside and above.place == 2
-        self.open.append(_Element(tag, above.kept and not gone, place, above.level + aside, len(self.blocks)))
+        around = None
+        if tag in _NEVER:  # the block goes on behind it
+            around, self.words = self.words, []
+        self.open.append(_Element(tag, above.kept and not gone, place, above.level + aside, len(self.blocks), around))
 
     def end(self, tag):
-        if tag in _BLOCKS or tag in _NEVER or tag in _ASIDE:
+        if tag in _BLOCKS or tag in _ASIDE:
             self.flush()
+        if tag in _BLOCKS or tag in _ASIDE or tag in _NEVER:
             self.close_to({tag}, set())
 
     def close_to(self, tags, walls):
@@ -137,7 +149,9 @@ class _Page:
                 return
 
     def close_one(self):
+        self.flush()
         element = self.open.pop()
+        self.words = element.around or []
         above, content = self.open[-1], element.content.intdigest()
         above.content.update(content.to_bytes(8, "little"))
         if len(self.blocks) == element.first:

@@ -1,6 +1,12 @@
 """Main text of made-up pages."""
 
-from orgyard.llm.html_text import extract_main_text, main_text
+import html
+import os
+import re
+
+import pytest
+
+from orgyard.llm.html_text import extract_main_text, html_text_job, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head>
 <body><header><h1>Site</h1></header><nav><ul><li><a href=/a>Menu</a></li></ul></nav><!-- ad -->
@@ -32,6 +38,20 @@ def test_frames_with_marks_keep_the_article():
     assert main_text(f'<div class="has-sidebar"><p>The story</p>{aside}</div>') == "The story"
 
 
+@pytest.mark.parametrize("inline", [
+    "<script>x('</p>')</script>", "<style>p{}</style>", "<noscript><p>No</p> script</noscript>", "<iframe src=a>No</iframe>",
+    "<svg><text>No</text></svg>", "<button>No</button>", "<select><option>No<option>No</select>"])
+def test_text_around_dropped_elements_stays(inline):
+    assert main_text(f"<p>Long sentence before {inline} and <b>after</b> it.</p>x") == "Long sentence before and after it.\nx"
+    assert main_text(f"<article>One{inline}two<p>three {inline}</article>") == "Onetwo\nthree"
+
+
+def test_prose_is_not_known_by_its_name():
+    kept = ['<h2 id="related-work">', '<h2 id="social-impact">', '<p id="market-share">', '<p class="ad-hoc">', "<li id=comment>"]
+    assert main_text("<article>" + "".join(f"{tag}{i}" for i, tag in enumerate(kept)) + "</article>") == "0\n1\n2\n3\n4"
+    assert main_text('<article><p>Text<p class="small ad">Buy</p><div id="comments-list">me too</div></article>') == "Text"
+
+
 def test_recurring_parts_of_a_host_go(spark):
     def page(i, host, body):
         return (i, f"https://{host}/p{i}", f"<body><div>Welcome to the site</div>{body}</body>", 1)
@@ -74,3 +94,20 @@ def test_boxes_go_on_large_hosts_too(spark):
 
 def test_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_sample_pages_against_their_plain_articles(spark, sf01):
+    """The articles of the sample pages hold nothing but headings and paragraphs."""
+    def article(page):
+        found = re.search("<article[^>]*>(.*?)</article>", page or "", re.S)
+        blocks = re.split(r"</?(?:h\d|p|div|ul|li)\b[^>]*>", found[1]) if found else []
+        plain = [" ".join(html.unescape(re.sub("<[^>]*>", "", re.sub("<br[^>]*>", " ", b))).split()) for b in blocks]
+        return "\n".join(filter(None, plain))
+    pages = spark.read.parquet(os.path.join(sf01, "pages.parquet")).collect()
+    got = html_text_job(spark, sf01)
+    assert got.dtypes == [("page_id", "bigint"), ("url", "string"), ("text", "string"), ("n_chars", "bigint")]
+    rows = {r.page_id: r for r in got.collect()}
+    marked = [p for p in pages if "<article" in (p.html or "")]
+    assert len(rows) == len(pages) and len(marked) > 0.5 * len(pages)
+    assert all(rows[p.page_id].text == article(p.html) for p in marked)
+    assert all(r.n_chars == len(r.text) for r in rows.values())
