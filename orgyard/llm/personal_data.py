@@ -244,7 +244,10 @@ def _examples(docs: DataFrame, sample: int) -> list:
             out.append([{"text": text[a * STRIDE:a * STRIDE + WINDOW], "tags": tags[a * STRIDE:a * STRIDE + WINDOW].tobytes()}
                         for a, _ in _stretches(text)])
         return pa.array(out, pa.list_(pa.struct([("text", pa.string()), ("tags", pa.binary())])))
-    drawn = (docs.where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("text"), "text").limit(sample))
+    # Texts are drawn by their hashes, so that no task gets whole texts to sort.
+    texts = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("hash"), "text")
+    last = texts.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    drawn = texts.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"])
     return (drawn.select(F.explode(windows("text")).alias("w")).select("w.*")
             .orderBy(F.xxhash64("text"), "text").limit(sample).collect())
 
