@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from orgyard.plans import communities, pay, trends
+from orgyard.plans.workforce import DEPT_CURRENT_SQL
 
 from . import fixtures as fx
 from .conftest import data_root
@@ -72,7 +73,7 @@ def test_pay_bands_are_near_exact_ranks(spark, folder_name):
     con = duck(folder)
     groups = defaultdict(list)
     for sal, found, dname, loc in con.execute(f"""
-            WITH d AS ({pay_dept_sql()}) SELECT sal, d.deptno IS NOT NULL, dname, loc
+            WITH d AS ({DEPT_CURRENT_SQL}) SELECT sal, d.deptno IS NOT NULL, dname, loc
             FROM emp LEFT JOIN d USING (deptno) WHERE sal IS NOT NULL""").fetchall():
         groups["company", None].append(sal)
         if found:
@@ -87,11 +88,6 @@ def test_pay_bands_are_near_exact_ranks(spark, folder_name):
         assert bisect_right(sals, r.sal) >= (r.pct - 1) / 100 * len(sals)
 
 
-def pay_dept_sql():
-    from orgyard.plans.workforce import DEPT_CURRENT_SQL
-    return DEPT_CURRENT_SQL
-
-
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_pay_pattern_equals_a_dense_solution(spark, folder_name):
     folder = os.path.join(data_root(), folder_name)
