@@ -15,6 +15,9 @@ key.  :func:`split_hot_key_join` spreads such keys:
    per salt;
 3. the join runs on ``(key, salt)``, so the hot key's output is produced by
    ``s`` tasks.  Cold keys keep salt 0 and are not replicated.
+
+:func:`frequent_keys` finds the hot keys without counting every key, for tables
+with so many distinct ones that the counts would be a costly shuffle.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from pyspark.sql import functions as F
 
 MIN_HOT_ROWS = 2_000
 MOST_HOT_KEYS = 10_000
+#: A sketch finds the keys that hold more than one such part of the rows, and keeps
+#: count of ten times as many.
+MOST_FREQUENT_KEYS = 1_000
 
 
 def hot_keys(df: DataFrame, key: str, min_hot_rows: int = MIN_HOT_ROWS,
@@ -37,24 +43,38 @@ def hot_keys(df: DataFrame, key: str, min_hot_rows: int = MIN_HOT_ROWS,
             .select(key, F.ceil(F.col("_n") / least).cast("int").alias("_split")))
 
 
-def split_hot_key_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
+def frequent_keys(df: DataFrame, key: str, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """``(key, _split)`` as from :func:`hot_keys`, found in one scan: each task sends
+    on a sketch of bounded size.  Its counts may be a little off, which moves no row
+    of a join to a wrong result, only the number of ways that a key is split."""
+    found = df.agg(F.count(F.lit(1)).alias("_rows"), F.expr(
+        f"approx_top_k(`{key}`, {MOST_FREQUENT_KEYS}, {10 * MOST_FREQUENT_KEYS})").alias("_found"))
+    least = F.greatest(F.lit(float(min_hot_rows)), F.col("_rows") / F.lit(MOST_FREQUENT_KEYS))
+    return (found.select(least.alias("_least"), F.explode("_found").alias("_key"))
+            .where("_key.item is not null and _key.count > _least")
+            .select(F.col("_key.item").alias(key), F.ceil(F.col("_key.count") / F.col("_least")).cast("int").alias("_split")))
+
+
+def split_hot_key_join(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner",
                        min_hot_rows: int = MIN_HOT_ROWS,
                        hot: DataFrame | None = None) -> DataFrame:
     """``left.join(right, key, how)`` with hot keys of ``left`` split.
 
     ``how`` is ``inner`` or ``left`` (every left row keeps exactly one salt,
     so left-preserving joins stay correct).  Key nulls never match, as in a
-    plain equi-join.  ``hot`` may pass a table from :func:`hot_keys` computed
-    earlier (for a left side that is joined many times, such as a history
-    table joined once per micro-batch).
+    plain equi-join.  Of several key columns, the first tells the hot keys.
+    ``hot`` may pass a table from :func:`frequent_keys`, or from :func:`hot_keys`
+    computed earlier (for a left side that is joined many times, such as a
+    history table joined once per micro-batch).
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if hot is None:
-        hot = hot_keys(left, key, min_hot_rows=min_hot_rows)
+        hot = hot_keys(left, keys[0], min_hot_rows=min_hot_rows)
     hot = F.broadcast(hot)
     salt = F.when(F.col("_split").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_split")))
-    l2 = left.join(hot, key, "left").withColumn("_salt", salt.cast("int")).drop("_split")
+    l2 = left.join(hot, keys[0], "left").withColumn("_salt", salt.cast("int")).drop("_split")
     fan = F.when(F.col("_split").isNull(), F.array(F.lit(0))).otherwise(
         F.sequence(F.lit(0), F.col("_split") - 1))
-    r2 = right.join(hot, key, "left").withColumn("_salt", F.explode(fan)).drop("_split")
-    return l2.join(r2, [key, "_salt"], how).drop("_salt")
+    r2 = right.join(hot, keys[0], "left").withColumn("_salt", F.explode(fan)).drop("_split")
+    return l2.join(r2, [*keys, "_salt"], how).drop("_salt")
