@@ -4,7 +4,8 @@
    this graph is cut into parts of equal size with few links between them.
 2. A small classifier learns which parts a vector's neighbours are in.
 3. Every vector of the table goes to its most probable part.  A query goes to
-   several, as many as the sample needs for ``recall`` of true neighbours.
+   several: as many as some vectors kept out of the fit, each compared with the
+   whole table, need to find ``recall`` of their true neighbours.
 4. In each part, blocks of queries meet blocks of vectors in one matrix
    product; each block sends on only the ``k`` best of each query.
 
@@ -31,6 +32,8 @@ from orgyard.llm.common import checkpointed, read
 
 NEAREST = 20
 SAMPLE = 4000
+#: Vectors of the sample that measure the recall instead of being learnt from.
+HELD_OUT = 256
 RECALL = 0.97
 PART_ROWS = 6144
 MOST_PARTS = 256
@@ -75,11 +78,11 @@ def _routes(x: np.ndarray, model: np.ndarray) -> np.ndarray:
     return np.argsort(-(x @ model), axis=1, kind="stable")
 
 
-def learn_parts(x: np.ndarray, parts: int, recall: float, k: int = NEAREST) -> tuple[np.ndarray, int]:
-    """The classifier's weights, and the number of parts that a query needs."""
+def learn_parts(x: np.ndarray, parts: int, k: int = NEAREST) -> np.ndarray:
+    """The weights of the classifier, a column for each part."""
     links = min(k, len(x) - 1)
     if parts < 2 or links < 1:
-        return np.zeros((x.shape[1], 1)), 1
+        return np.zeros((x.shape[1], 1))
     graph = neighbour_graph(x, links)
     target = _shares(balanced_parts(graph, x, parts)[graph], parts)
     model, step = np.zeros((x.shape[1], parts)), np.zeros((x.shape[1], parts))
@@ -89,11 +92,7 @@ def learn_parts(x: np.ndarray, parts: int, recall: float, k: int = NEAREST) -> t
         odds = np.exp(logits - logits.max(1, keepdims=True))
         step = 0.9 * step + x.T @ (target - odds / odds.sum(1, keepdims=True)) * (8 / scale)
         model += step
-    routes = _routes(x, model)
-    rank = np.argsort(routes, axis=1)  # of each part, for each row
-    needed = np.take_along_axis(rank, routes[:, 0][graph], 1)
-    found = [(needed < p).mean() for p in range(1, parts + 1)]
-    return model, 1 + int(np.argmax(np.array(found) >= min(recall, found[-1])))
+    return model
 
 
 def _matrix(column) -> np.ndarray:
@@ -137,6 +136,37 @@ def _search(k: int):
     return search
 
 
+def parts_needed(vectors: DataFrame, ids: np.ndarray, x: np.ndarray, model: np.ndarray, recall: float,
+                 k: int = NEAREST) -> int:
+    """How many parts a query must go to: measured on the vectors ``x`` with their
+    ``ids``, whose true neighbours are looked up among all ``vectors``."""
+    def near(batches):
+        best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)]
+        for batch in batches:
+            stock, v = batch.column("vec_id").to_numpy(), _matrix(batch.column("v"))
+            query, other, score = best_of_block(ids, x, stock, v, k)
+            order = np.argsort(stock)
+            part = _routes(v, model)[order[np.searchsorted(stock, other, sorter=order)], 0]
+            best = [np.concatenate(c) for c in zip(best, (query, other, score, part))]
+            by = np.lexsort((best[1], -best[2], best[0]))
+            best = [c[by] for c in best]
+            first = np.arange(len(by)) - np.searchsorted(best[0], best[0]) < k
+            best = [c[first] for c in best]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in best], ["query_id", "vec_id", "score", "part"])
+
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = (vectors.select("vec_id", "v").mapInArrow(near, "query_id long, vec_id long, score double, part long")
+             .withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+             .select("query_id", "part").toArrow())  # k rows for each of a fixed number of queries
+    if not len(found):
+        return 1
+    place = np.argsort(_routes(x, model), axis=1)  # of each part, for each query
+    order = np.argsort(ids)
+    row = order[np.searchsorted(ids, found.column("query_id").to_numpy(), sorter=order)]
+    needed = np.sort(place[row, found.column("part").to_numpy()])
+    return 1 + int(needed[int(np.ceil(recall * len(needed))) - 1])
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id, v``: the vectors that take part, one for each id."""
     value = F.col("embedding")
@@ -156,8 +186,10 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = NEAREST, sample: int =
     good = usable(vectors)
     drawn = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()
     parts = min(MOST_PARTS, max(1, len(drawn) // 16), -(-good.count() // part_rows))
-    x = _matrix(drawn.column("v"))
-    model, probes = learn_parts(x, parts, recall, k) if len(x) else (np.zeros((0, 1)), 1)
+    x, held = _matrix(drawn.column("v")), min(HELD_OUT, len(drawn) // 4)
+    model, probes = learn_parts(x[held:], parts, k) if len(x) else np.zeros((0, 1)), 1
+    if model.shape[1] > 1:
+        probes = parts_needed(good, drawn.column("vec_id").to_numpy()[:held], x[:held], model, recall, k)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def routes(v: pa.Array) -> pa.Array:
