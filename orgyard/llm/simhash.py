@@ -14,6 +14,7 @@ since each differing bit changes a count by one.  The comparison is one numpy
 exclusive-or with bit counts per pair of tiles, spread over all tasks, and
 reports the links needed to connect what it found, not every pair.  Work grows
 with the square of the distinct fingerprints, divided by what the counts skip.
+A group or fingerprint with a large share of all rows is split over several tasks.
 
 Defined results: a null or blank text has fingerprint zero, linked like any
 other; rows that repeat a ``doc_id`` are documents of their own; a group's id
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from orgyard.llm.common import checkpointed, read
 from orgyard.llm.components import connected_components
+from orgyard.operators.skew import frequent_keys, split_hot_key_join
 
 WORDS = 4
 RADIUS = 4
@@ -164,11 +166,13 @@ def _groups(docs: DataFrame, words: int, radius: int) -> DataFrame:
                                   F.xxhash64("row.text").alias("text_key"), "fp"))
     least = marked.groupBy("fp").agg(F.min("doc_id").alias("least"))
     roots = checkpointed(connected_components(fingerprint_links(least.select("fp"), radius)))
-    linked = (least.join(roots, least["fp"] == roots["node"], "left")
-              .select("fp", "least", F.coalesce("root", "fp").alias("root")))
+    linked = checkpointed(least.join(roots, least["fp"] == roots["node"], "left")
+                          .select("fp", "least", F.coalesce("root", "fp").alias("root")))
     ids = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    members = linked.join(ids, "root").select("fp", "component_id", "root")
-    return marked.join(members, "fp").select("doc_id", "text_key", "fp", "component_id", "root")
+    members = (split_hot_key_join(linked, ids, "root", hot=frequent_keys(linked, "root"))
+               .select("fp", "component_id", "root"))
+    return (split_hot_key_join(marked, members, "fp", hot=frequent_keys(marked, "fp"))
+            .select("doc_id", "text_key", "fp", "component_id", "root"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -> DataFrame:
