@@ -26,7 +26,8 @@ the reference text at hand; here no match is extended word by word:
 
 Only hashes of blocks (about one per twenty words) and of boundary windows are
 shuffled, always aggregated to a minimum first, so thousands of copies cost a
-row per block each and never meet in pairs.
+row per block each and never meet in pairs.  The rows of a passage that very many
+documents share are split over several tasks when they look up that minimum.
 
 Defined results: a null text has no words; rows that repeat a ``doc_id`` are
 one document and don't take words from each other; a document without
@@ -44,6 +45,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orgyard.llm.common import join_same, read, stored
+from orgyard.operators.skew import frequent_keys, split_hot_key_join
 
 WINDOW = 50
 GROUP = 12
@@ -173,16 +175,18 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, group: int = G
     index = blocks.groupBy("anchor", "block").agg(F.min("doc_id").alias("holder"))
     varied = (index.groupBy("anchor").agg(F.min("block").alias("a"), F.max("block").alias("b"))
               .where("a <> b").select("anchor"))
-    known = blocks.join(index, ["anchor", "block"])
+    known = split_hot_key_join(blocks, index, ["block", "anchor"], hot=frequent_keys(blocks, "block"))
     factors = known.where("doc_id > holder").select("doc_id", "text_key", "first", "windows")
-    boundary = (known.where("doc_id = holder").join(varied, "anchor").groupBy("doc_id", "text_key")
+    own = known.where("doc_id = holder")
+    boundary = (split_hot_key_join(own, varied, "anchor", hot=frequent_keys(blocks, "anchor")).groupBy("doc_id", "text_key")
                 .agg(F.collect_list(F.struct("first", "windows", "anchor")).alias("blocks")))
     texts = source.select("doc_id", "text_key", _zipped("text").alias("text"))
     windows = stored(texts.join(boundary, ["doc_id", "text_key"]).mapInArrow(
         _windows(window), "doc_id long, text_key long, start int, anchor long, hash long"), "windows")
     earliest = (windows.groupBy("anchor", "hash").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
                 .where("holder < last").drop("last"))
-    repeats = (windows.join(earliest, ["anchor", "hash"]).where("doc_id > holder")
+    met = split_hot_key_join(windows, earliest, ["hash", "anchor"], hot=frequent_keys(windows, "hash"))
+    repeats = (met.where("doc_id > holder")
                .select("doc_id", "text_key", F.col("start").alias("first"), F.lit(1).alias("windows")))
     spans = (factors.union(repeats).groupBy("doc_id", "text_key")
              .agg(F.collect_list(F.struct("first", "windows")).alias("spans")))
