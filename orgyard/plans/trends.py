@@ -18,9 +18,9 @@ from orgyard.sources.tables import read_posts
 WEEK = 7
 
 
-def weekly_users(posts: DataFrame) -> DataFrame:
-    """``thread_id, day, users``: distinct users of the seven days ending with each
-    day, for days with any.
+def weekly_changes(posts: DataFrame) -> DataFrame:
+    """``thread_id, day, change``: by how much the distinct users of a thread in the
+    seven days ending with a day differ from those of the day before, if at all.
 
     A user's post covers the days until the user's next one in the thread, a week at
     most.  So no day is covered twice, and users are counted without telling them apart.
@@ -28,22 +28,48 @@ def weekly_users(posts: DataFrame) -> DataFrame:
     days = (clean_posts(posts).where(F.col("user_id").isNotNull())
             .select("thread_id", "user_id", utc_day("posted_at").alias("day")).distinct())
     following = F.lead("day").over(Window.partitionBy("thread_id", "user_id").orderBy("day"))
-    until = F.least(F.date_add("day", WEEK - 1), F.date_sub(following, 1))
-    covered = days.withColumn("until", until).select("thread_id", F.explode(F.sequence("day", "until")).alias("day"))
-    return covered.groupBy("thread_id", "day").agg(F.count(F.lit(1)).alias("users"))
+    after = F.least(F.date_add("day", WEEK), following)
+    ends = F.array(F.struct("day", F.lit(1).alias("change")), F.struct(F.col("after").alias("day"), F.lit(-1).alias("change")))
+    return (days.withColumn("after", after).select("thread_id", F.explode(ends).alias("end"))
+            .groupBy("thread_id", "end.day").agg(F.sum("end.change").alias("change")).where("change <> 0"))
 
 
-def trending_threads(posts: DataFrame, k: int = 10) -> DataFrame:
-    """For each day, the ``k`` threads that gained most posters against the week before."""
+def weekly_gains(posts: DataFrame) -> DataFrame:
+    """``thread_id, day, users, users_before``: the threads and days with more users in
+    the last seven days than in the seven before.
+
+    Only changes are sent to a thread's task, at most one for each day of the
+    calendar; days are made from them there.
+    """
     last = (clean_posts(posts).where(F.col("user_id").isNotNull())
             .agg(F.max(utc_day("posted_at"))).scalar())
-    users = weekly_users(posts)
-    before = users.select("thread_id", F.date_add("day", WEEK).alias("day"), F.col("users").alias("users_before"))
-    gains = (users.where(F.col("day") <= last).join(before, ["thread_id", "day"], "left")
-             .withColumn("users_before", F.coalesce("users_before", F.lit(0).cast("bigint")))
-             .where("users > users_before"))
-    best = Window.partitionBy("day").orderBy(F.desc(F.col("users") - F.col("users_before")), F.asc("thread_id"))
-    return (gains.withColumn("pos", F.row_number().over(best).cast("bigint")).where(F.col("pos") <= k)
+    none = F.lit(0).cast("bigint")
+    both = F.array(F.struct("day", F.col("change").alias("users"), none.alias("users_before")),
+                   F.struct(F.date_add("day", WEEK).alias("day"), none.alias("users"), F.col("change").alias("users_before")))
+    changes = (weekly_changes(posts).repartition("thread_id").select("thread_id", F.explode(both).alias("c"))
+               .groupBy("thread_id", "c.day").agg(F.sum("c.users").alias("users"), F.sum("c.users_before").alias("users_before")))
+    by_day = Window.partitionBy("thread_id").orderBy("day")
+    steps = changes.select("thread_id", "day", F.sum("users").over(by_day).alias("users"),
+                           F.sum("users_before").over(by_day).alias("users_before"), F.lead("day").over(by_day).alias("next"))
+    return (steps.where("users > users_before").withColumn("last", last).where("day <= last")
+            .select("thread_id", F.explode(F.sequence("day", F.least(F.date_sub("next", 1), "last"))).alias("day"),
+                    "users", "users_before"))
+
+
+def trending_threads(posts: DataFrame, k: int = 10) -> DataFrame:
+    """For each day, the ``k`` threads that gained most posters against the week before.
+
+    How often each gain occurs on a day tells the least gain that can be among the
+    ``k`` best, so only few threads of a day have to be sorted.
+    """
+    gains = weekly_gains(posts).withColumn("gain", F.col("users") - F.col("users_before"))
+    larger = Window.partitionBy("day").orderBy(F.desc("gain")).rowsBetween(Window.unboundedPreceding, -1)
+    least = (gains.groupBy("day", "gain").agg(F.count(F.lit(1)).alias("threads"))
+             .withColumn("larger", F.coalesce(F.sum("threads").over(larger), F.lit(0))).where(F.col("larger") < k)
+             .groupBy("day").agg(F.min("gain").alias("least")))
+    best = Window.partitionBy("day").orderBy(F.desc("gain"), F.asc("thread_id"))
+    return (gains.join(F.broadcast(least), "day").where("gain >= least")
+            .withColumn("pos", F.row_number().over(best).cast("bigint")).where(F.col("pos") <= k)
             .select("day", "pos", "thread_id", "users", "users_before"))
 
 

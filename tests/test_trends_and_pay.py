@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import random
@@ -11,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from orgyard import schemas
 from orgyard.plans import communities, pay, trends
 from orgyard.plans.workforce import DEPT_CURRENT_SQL
 
@@ -29,6 +31,16 @@ def test_matches_reference_sql(spark, job, sql, folder_name):
     assert_same_rows(job(spark, folder), duck(folder), sql)
 
 
+def test_a_user_who_stays_changes_a_thread_twice(spark):
+    """Posts on 300 days in a row: users change on the first day and a week after the last."""
+    day = dt.datetime(2015, 3, 1, 12)
+    rows = [("t1", "u1", day + dt.timedelta(days=i), day + dt.timedelta(days=i)) for i in range(300)]
+    posts = spark.createDataFrame(rows, schemas.POSTS)
+    first, end = day.date(), (day + dt.timedelta(days=306)).date()
+    assert sorted(map(tuple, trends.weekly_changes(posts).collect())) == [("t1", first, 1), ("t1", end, -1)]
+    assert trends.trending_threads(posts).count() == 7
+
+
 def test_no_posts(spark):
     empty = fx.posts(spark, [("t1", None)])
     for job in (trends.trending_threads, trends.user_retention, communities.thread_communities):
