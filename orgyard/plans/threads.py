@@ -299,9 +299,20 @@ FROM posts WHERE epoch_us(received_at) - epoch_us(posted_at) > CAST(3600 AS BIGI
 """
 
 
-def thread_daily_activity(posts: DataFrame) -> DataFrame:
-    """Per thread and UTC posting day: post rows and distinct known users."""
-    p = C.clean_posts(posts).withColumn("day", utc_day("posted_at"))
+#: Post rows that one task counts by day.
+ROWS_PER_TASK = 1_000_000
+
+
+def thread_daily_activity(posts: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Per thread and UTC posting day: post rows and distinct known users.
+
+    Nearly every row is another (thread, day, user), so they are dealt out by thread and
+    day before they are counted, over as many tasks as keep a task's table small
+    however many posts there are.
+    """
+    tasks = max(int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")), posts.count() // rows_per_task + 1)
+    p = (C.clean_posts(posts).select("thread_id", utc_day("posted_at").alias("day"), "user_id")
+         .repartition(tasks, "thread_id", "day"))
     per_pair = p.groupBy("thread_id", "day", "user_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_pair.groupBy("thread_id", "day").agg(
         F.sum("_n").alias("posts"), F.count("user_id").alias("users"))

@@ -4,6 +4,7 @@ the sample tables."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -55,6 +56,13 @@ def test_approximate_counts_within_bounds(spark, folder_name):
     assert sum(b for _, b in checks) >= 0.95 * len(checks)
 
 
+def test_daily_activity_takes_more_tasks_for_more_posts(spark):
+    posts = fx.posts(spark, [(f"t{i % 7}", f"u{i}") for i in range(200)])
+    few, many = T.thread_daily_activity(posts), T.thread_daily_activity(posts, rows_per_task=10)
+    assert spark_rows(few) == spark_rows(many)
+    assert re.search(r"thread_id\S*, day\S*, 21\)", many._jdf.queryExecution().executedPlan().toString())
+
+
 CASES = [
     (T.related_threads_cohort_job, T.RELATED_THREADS_COHORT_SQL),
     (T.related_threads_job, T.RELATED_THREADS_SQL),
