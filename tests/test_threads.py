@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 
+from orgyard.operators import cooccurrence as C
 from orgyard.plans import threads as T
 
 from . import fixtures as fx
@@ -63,6 +64,21 @@ def test_daily_activity_takes_more_tasks_for_more_posts(spark):
     assert re.search(r"thread_id\S*, day\S*, 21\)", many._jdf.queryExecution().executedPlan().toString())
 
 
+def test_shared_users_over_several_tasks(spark, monkeypatch):
+    """Users in many threads, whose lists go to many tasks, give the same pairs and ranks."""
+    pairs = [(f"t{i}", u) for i in range(40) for u in ["all", f"u{i % 3}", f"v{i % 7}"]]
+    users = {t: {u for s, u in pairs if s == t} for t, _ in pairs}
+    monkeypatch.setattr(C, "MEETINGS_PER_TASK", 100)
+    monkeypatch.setattr(C, "MANY_PARTS", 3)
+    posts = fx.posts(spark, pairs + pairs[:20])
+    assert sorted(map(tuple, T.thread_pair_shared_users(posts).collect())) == sorted(
+        (a, b, len(users[a] & users[b])) for a in users for b in users if a < b)
+    seeds = spark.createDataFrame([("t1",), (" t7 ",), ("t7",), ("none",), (None,)], "thread_id string")
+    ranked = lambda s: sorted((-len(users[s] & users[t]), t) for t in users)
+    assert sorted(map(tuple, T.related_threads_batch(posts, seeds).collect())) == [
+        (s, i, t, -n) for s in ("t1", "t7") for i, (n, t) in enumerate(ranked(s), 1)]
+
+
 CASES = [
     (T.related_threads_cohort_job, T.RELATED_THREADS_COHORT_SQL),
     (T.related_threads_job, T.RELATED_THREADS_SQL),
