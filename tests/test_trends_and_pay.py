@@ -79,6 +79,14 @@ def test_communities_equal_a_plain_version_and_find_groups(spark, rounds):
         assert all(t[1] == c[1] for t, c in got.items())  # no community spans two of the made groups
 
 
+def test_communities_do_not_depend_on_the_parts_of_the_links(spark):
+    """Links in many parts, most of them without some of the threads; one user is in every thread."""
+    rng = random.Random(5)
+    pairs = [(f"t{i}", "all") for i in range(30)] + [(f"t{rng.randint(0, 29)}", f"u{rng.randint(0, 40)}") for _ in range(200)]
+    got = {r.thread_id: r.community for r in communities.thread_communities(fx.posts(spark, pairs), 3, links_per_part=10).collect()}
+    assert got == _plain_communities(pairs, 3)
+
+
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_pay_bands_are_near_exact_ranks(spark, folder_name):
     folder = os.path.join(data_root(), folder_name)
